@@ -39,7 +39,7 @@ def product_attributes(products: DataFrame, added_on: dt.date | None = None) ->
 def dim_product(products: DataFrame, added_on: dt.date | None = None, start_after: int = 0) -> DataFrame:
     """Product dimension: every product, inactive ones too, keyed 1..n by product_id."""
     keyed = assign_dense_keys(product_attributes(products, added_on), "product_id", "product_key",
-                              start_after=start_after)
+                              start_after=start_after, keys=products.select("product_id"))
     return keyed.select(*schemas.DIM_PRODUCT.fieldNames())
 
 
@@ -60,7 +60,7 @@ def dim_customer(customers: DataFrame, as_of=DEFAULT_AS_OF, tenure_mode: str = "
                  start_after: int = 0) -> DataFrame:
     """Customer dimension keyed 1..n in ascending customer_id."""
     keyed = assign_dense_keys(customer_attributes(customers, as_of, tenure_mode), "customer_id",
-                              "customer_key", start_after=start_after)
+                              "customer_key", start_after=start_after, keys=customers.select("customer_id"))
     return keyed.select(*schemas.DIM_CUSTOMER.fieldNames())
 
 

@@ -24,18 +24,7 @@ def product_lookup(dim_product: DataFrame, products: DataFrame) -> DataFrame:
     return keys.join(prices, "product_id", "full")
 
 
-def order_facts_unkeyed(orders: DataFrame, dim_customer: DataFrame, products_keyed: DataFrame,
-                        null_policy: str = "per_operand") -> DataFrame:
-    """Fact rows for already de-duplicated ``orders``, without ``fact_key``.
-
-    ``products_keyed`` has product_id, product_key, price and unit_cost
-    (see :func:`product_lookup`). Lookups are left joins, so an unknown or
-    NULL id gives a NULL key and no order is dropped.
-    """
-    cust_keys = dim_customer.select("customer_id", "customer_key")
-    joined = (orders
-              .join(cust_keys, "customer_id", "left")
-              .join(products_keyed, "product_id", "left"))
+def _priced(joined: DataFrame, null_policy: str, keep: list[str]) -> DataFrame:
     net, margin = money.order_amounts(F.col("quantity"), F.col("price"), F.col("discount_pct"),
                                       F.col("unit_cost"), null_policy)
     unit_price = (F.coalesce(F.col("price"), money.zero_money()) if null_policy == "per_operand"
@@ -43,8 +32,7 @@ def order_facts_unkeyed(orders: DataFrame, dim_customer: DataFrame, products_key
     return joined.select(
         "order_id",
         dates.date_key(F.col("order_date")).alias("date_key"),
-        "customer_key",
-        "product_key",
+        *keep,
         status_key(F.col("status")).alias("status_key"),
         "quantity",
         unit_price.alias("unit_price"),
@@ -54,10 +42,39 @@ def order_facts_unkeyed(orders: DataFrame, dim_customer: DataFrame, products_key
     )
 
 
+def order_amounts(orders: DataFrame, products: DataFrame, null_policy: str = "per_operand") -> DataFrame:
+    """Priced orders keyed by natural ids: the fact measures without any surrogate key.
+
+    Reports that group by day, status, customer or product aggregate these
+    rows by natural id first and join the (much smaller) dimensions after,
+    so the order-sized side never meets a dimension.
+    """
+    prices = products.select("product_id", "price", "unit_cost")
+    joined = orders.join(prices, "product_id", "left")
+    return _priced(joined, null_policy, ["customer_id", "product_id", "order_date"])
+
+
+def order_facts_unkeyed(orders: DataFrame, dim_customer: DataFrame, products_keyed: DataFrame,
+                        null_policy: str = "per_operand") -> DataFrame:
+    """Fact rows for already de-duplicated ``orders``, without ``fact_key``.
+
+    ``products_keyed`` has product_id, product_key, price and unit_cost
+    (see :func:`product_lookup`). Lookups are left joins, so an unknown or
+    NULL id gives a NULL key and no order is dropped.
+    """
+    cust_keys = dim_customer.select("customer_id", "customer_key")
+    joined = (orders
+              .join(cust_keys, "customer_id", "left")
+              .join(products_keyed, "product_id", "left"))
+    return _priced(joined, null_policy, ["customer_key", "product_key"])
+
+
 def fact_orders(order_lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                 products: DataFrame, null_policy: str = "per_operand", start_after: int = 0) -> DataFrame:
     """Order fact table: first-ingested version of each order, keyed by ascending order_id."""
     orders = first_versions(order_lines)
     unkeyed = order_facts_unkeyed(orders, dim_customer, product_lookup(dim_product, products), null_policy)
-    keyed = assign_dense_keys(unkeyed, "order_id", "fact_key", start_after=start_after)
+    # Ranges are sized from the log's order ids alone, not from the joined facts.
+    ids = order_lines.select("order_id").distinct()
+    keyed = assign_dense_keys(unkeyed, "order_id", "fact_key", start_after=start_after, keys=ids)
     return keyed.select(*schemas.FACT_ORDERS.fieldNames())

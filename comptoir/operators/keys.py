@@ -30,14 +30,28 @@ def range_splits(df: DataFrame, lead: Column, ranges: int) -> list[float]:
     return sorted(set(float(v) for v in values if v is not None))
 
 
+def _bucketed(df: DataFrame, lead: Column, splits: list[float]) -> DataFrame:
+    with_lead = df.withColumn(_LEAD, lead)
+    if not splits:
+        return with_lead.withColumn(_BUCKET, F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol=_LEAD, outputCol=_BUCKET)
+    return bucketizer.transform(with_lead).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+
+
 def assign_dense_keys(df: DataFrame, order_col: str | list[str], key_col: str, start_after: int = 0,
-                      ranges: int | None = None, descending_lead: bool = False) -> DataFrame:
+                      ranges: int | None = None, descending_lead: bool = False,
+                      keys: DataFrame | None = None) -> DataFrame:
     """Add ``key_col`` = ``start_after + 1 .. start_after + n`` in the order of ``order_col``.
 
     ``order_col`` is one column or a list whose combination is unique and
     not NULL; ranges are cut on the first column (descending when
     ``descending_lead``). ``ranges`` defaults to the session's shuffle
     partition count; each range is numbered by one task.
+
+    ``keys`` optionally gives a cheaper frame holding exactly the same values
+    of the leading column, one row per row of ``df`` (for instance the
+    distinct ids of a source column); the split points and the per-range
+    counts are then computed from it instead of re-running ``df``'s plan.
     """
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     spark = df.sparkSession
@@ -46,16 +60,12 @@ def assign_dense_keys(df: DataFrame, order_col: str | list[str], key_col: str, s
     lead = F.col(order_cols[0]).cast("double")
     if descending_lead:
         lead = -lead
-    splits = range_splits(df, lead, ranges)
-    with_lead = df.withColumn(_LEAD, lead)
-    if splits:
-        bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")],
-                                inputCol=_LEAD, outputCol=_BUCKET)
-        bucketed = bucketizer.transform(with_lead).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
-    else:
-        bucketed = with_lead.withColumn(_BUCKET, F.lit(0))
+    sizing = keys if keys is not None else df.select(order_cols[0])
+    sizing = sizing.select(F.col(order_cols[0]))
+    splits = range_splits(sizing, lead, ranges)
+    bucketed = _bucketed(df, lead, splits)
     # Row counts per range (a few numbers), turned into start offsets.
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    counts = _bucketed(sizing, lead, splits).groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _BUCKET,
         (F.sum("__n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))

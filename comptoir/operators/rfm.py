@@ -19,35 +19,38 @@ def confirmed_facts(fact_orders: DataFrame) -> DataFrame:
     return fact_orders.filter((F.col("status_key") == CONFIRMED_KEY) & F.col("date_key").isNotNull())
 
 
-def customer_totals(fact_orders: DataFrame) -> DataFrame:
-    """Per customer key: latest confirmed date key, confirmed fact count and spend.
+def customer_totals(facts: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Per customer (``key``): latest confirmed date key, confirmed fact count and spend.
 
     Facts without a customer drop out before the shuffle; the aggregation is
     partial map-side, so the shared guest account's many orders are combined
     per task before they meet.
     """
-    return (confirmed_facts(fact_orders)
-            .filter(F.col("customer_key").isNotNull())
-            .groupBy("customer_key")
+    return (confirmed_facts(facts)
+            .filter(F.col(key).isNotNull())
+            .groupBy(key)
             .agg(F.max("date_key").alias("last_date_key"),
                  F.count(F.lit(1)).alias("orders"),
                  F.sum("net_amount").alias("spend")))
 
 
-def rfm_features(fact_orders: DataFrame, dim_customer: DataFrame, as_of=None,
+def rfm_features(facts: DataFrame, dim_customer: DataFrame, as_of=None,
                  never: int = NEVER_BOUGHT_RECENCY) -> DataFrame:
     """One row per dimension customer, buyers or not.
 
     recency: days from the latest confirmed order to ``as_of`` (``never`` when
     none); frequency: confirmed facts; monetary: sum of their net amounts.
-    Facts are aggregated by key before joining the dimension, which keeps the
-    join customer-sized.
+    ``facts`` may carry ``customer_key`` (order facts) or the natural
+    ``customer_id`` (priced orders); either way facts are aggregated per
+    customer before joining the dimension, which keeps the join
+    customer-sized, and facts whose customer is not in the dimension drop out.
     """
     from comptoir.operators.dimensions import DEFAULT_AS_OF
     as_of_col = F.lit(dates.as_date(as_of or DEFAULT_AS_OF))
-    totals = customer_totals(fact_orders)
-    joined = dim_customer.select("customer_key", "name", "city", "category", "tenure_months") \
-        .join(totals, "customer_key", "left")
+    key = "customer_key" if "customer_key" in facts.columns else "customer_id"
+    totals = customer_totals(facts, key)
+    joined = dim_customer.select("customer_key", "customer_id", "name", "city", "category", "tenure_months") \
+        .join(totals, key, "left")
     recency = F.coalesce(F.datediff(as_of_col, dates.date_from_key(F.col("last_date_key"))), F.lit(never))
     return joined.select(
         "customer_key", "name", "city", "category", "tenure_months",

@@ -1,9 +1,12 @@
-"""Sales reports over the order facts.
-
-Each report aggregates facts before joining a dimension: facts are reduced
-map-side to one row per join key (day, product, customer), so the join and
-the final grouping touch dimension-sized data, and a hot product or the
-shared guest account is combined inside each task before any shuffle.
+"""Sales reports over the priced orders.
+
+Each report aggregates the order-sized input before joining a dimension:
+orders are reduced map-side to one row per join key (day, product,
+customer), so the join and the final grouping touch dimension-sized data,
+and a hot product or the shared guest account is combined inside each task
+before any shuffle. Inputs carry natural ids (``product_id``,
+``customer_id``); the dimensions map them to surrogate keys afterwards, and
+an id missing from its dimension drops out there, as a NULL key would.
 """
 
 from __future__ import annotations
@@ -49,18 +52,19 @@ def weekday_sales(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
             .select("iso_weekday", "is_weekend", "orders", "net_amount"))
 
 
-def product_totals(fact_orders: DataFrame) -> DataFrame:
-    """Confirmed facts with a product, summed per product_key."""
-    return (fact_orders
-            .filter((F.col("status_key") == CONFIRMED_KEY) & F.col("product_key").isNotNull())
-            .groupBy("product_key")
-            .agg(F.count(F.lit(1)).alias("orders"), _units().alias("units"),
-                 _money_sum("net_amount").alias("net_amount"), _money_sum("margin").alias("margin")))
+def product_totals(amounts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Confirmed orders summed per product, with the product's key (products in the dimension only)."""
+    per_id = (amounts
+              .filter((F.col("status_key") == CONFIRMED_KEY) & F.col("product_id").isNotNull())
+              .groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("orders"), _units().alias("units"),
+                   _money_sum("net_amount").alias("net_amount"), _money_sum("margin").alias("margin")))
+    return per_id.join(dim_product.select("product_id", "product_key"), "product_id").drop("product_id")
 
 
 def revenue_by_price_tier(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Confirmed net revenue and margin per (price tier, category as stored)."""
-    per_product = product_totals(fact_orders).join(
+    per_product = product_totals(fact_orders, dim_product).join(
         dim_product.select("product_key", "price_tier", "category"), "product_key")
     return (per_product.groupBy("price_tier", "category")
             .agg(F.sum("orders").cast("long").alias("orders"),
@@ -69,7 +73,7 @@ def revenue_by_price_tier(fact_orders: DataFrame, dim_product: DataFrame) -> Dat
 
 def top_products_by_margin(fact_orders: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest confirmed margin (ties: smallest product_key)."""
-    per_product = product_totals(fact_orders)
+    per_product = product_totals(fact_orders, dim_product)
     # Distributed top-n: each task keeps its n best, then the n best of those.
     top = per_product.orderBy(F.col("margin").desc(), F.col("product_key")).limit(n)
     ranked = top.withColumn("margin_rank", F.row_number().over(
@@ -80,7 +84,7 @@ def top_products_by_margin(fact_orders: DataFrame, dim_product: DataFrame, n: in
 
 def loss_making_products(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Products whose confirmed orders lose money in total."""
-    losers = product_totals(fact_orders).filter(F.col("margin") < 0)
+    losers = product_totals(fact_orders, dim_product).filter(F.col("margin") < 0)
     return (losers.join(dim_product.select("product_key", "product_id", "price", "unit_cost"), "product_key")
             .select("product_key", "product_id", "price", "unit_cost", "orders", "net_amount", "margin"))
 
@@ -99,19 +103,20 @@ def average_basket(rfm: DataFrame) -> DataFrame:
                     (F.col("monetary").cast("double") / F.col("frequency")).alias("avg_basket")))
 
 
-def favourite_category(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
+def favourite_category(amounts: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each buying customer's category with the largest confirmed spend.
 
     Ties go to more facts, then to the category first in code-point order,
     NULL last. The pick is a min-of-struct aggregation, so no customer's
     categories are gathered into a list.
     """
-    facts = (fact_orders
-             .filter((F.col("status_key") == CONFIRMED_KEY) & F.col("customer_key").isNotNull()
-                     & F.col("product_key").isNotNull())
-             .groupBy("customer_key", "product_key")
+    pairs = (amounts
+             .filter((F.col("status_key") == CONFIRMED_KEY) & F.col("customer_id").isNotNull()
+                     & F.col("product_id").isNotNull())
+             .groupBy("customer_id", "product_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("spend")))
-    per_cat = (facts.join(dim_product.select("product_key", "category"), "product_key")
+    per_cat = (pairs.join(dim_product.select("product_id", "category"), "product_id")
+               .join(dim_customer.select("customer_id", "customer_key"), "customer_id")
                .groupBy("customer_key", "category")
                .agg(F.sum("n").alias("n"), _money_sum("spend").alias("spend")))
     best = per_cat.groupBy("customer_key").agg(F.min(F.struct(
@@ -122,18 +127,23 @@ def favourite_category(fact_orders: DataFrame, dim_product: DataFrame) -> DataFr
                        F.col("b.spend").cast(TOTAL_MONEY).alias("net_amount"))
 
 
-def approx_buyers_by_month(fact_orders: DataFrame, dim_date: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_buyers_by_month(amounts: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
+                           rsd: float = 0.005) -> DataFrame:
     """Exact confirmed orders and HyperLogLog++ distinct buyers per month.
 
     ``rsd`` is the relative standard deviation of the sketch; 0.005 keeps a
     month's estimate within 2 % with high probability at a fixed ~48 KB of
-    state per month, whatever the number of orders.
+    state per month, whatever the number of orders. Orders count only when
+    their customer is in the dimension (a semi-join on the customer ids).
     """
-    facts = (confirmed_facts(fact_orders).filter(F.col("customer_key").isNotNull())
-             .join(F.broadcast(dim_date.select("date_key", "year", "month")), "date_key"))
-    return (facts.groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("customer_key", rsd).cast("long").alias("buyers")))
+    known = confirmed_facts(amounts).join(dim_customer.select("customer_id"), "customer_id", "left_semi")
+    per_day = (known.groupBy("date_key")
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.hll_sketch_agg("customer_id", 17).alias("sketch")))
+    return (per_day.join(F.broadcast(dim_date.select("date_key", "year", "month")), "date_key")
+            .groupBy("year", "month")
+            .agg(F.sum("orders").cast("long").alias("orders"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("buyers")))
 
 
 def revenue_by_region_and_tenure(dim_customer: DataFrame, rfm: DataFrame) -> DataFrame:

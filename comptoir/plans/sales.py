@@ -14,13 +14,13 @@ from comptoir.plans.star import build_star
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed orders, units, net revenue and margin per calendar month."""
     star = build_star(spark, source_dir)
-    return sales.monthly_revenue(star.fact_orders, star.dim_date)
+    return sales.monthly_revenue(star.order_amounts, star.dim_date)
 
 
 def revenue_by_price_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed net revenue and margin by price tier and product category."""
     star = build_star(spark, source_dir)
-    return sales.revenue_by_price_tier(star.fact_orders, star.dim_product)
+    return sales.revenue_by_price_tier(star.order_amounts, star.dim_product)
 
 
 def revenue_by_region_and_tenure(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -32,24 +32,24 @@ def revenue_by_region_and_tenure(spark: SparkSession, source_dir: str, as_of=DEF
 def weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed orders and net revenue by ISO weekday, with the weekend flag."""
     star = build_star(spark, source_dir)
-    return sales.weekday_sales(star.fact_orders, star.dim_date)
+    return sales.weekday_sales(star.order_amounts, star.dim_date)
 
 
 def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per month and status key, unknown statuses grouped under NULL."""
-    return sales.status_mix_by_month(build_star(spark, source_dir).fact_orders)
+    return sales.status_mix_by_month(build_star(spark, source_dir).order_amounts)
 
 
 def top_products_by_margin(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The products with the highest total margin on confirmed orders."""
     star = build_star(spark, source_dir)
-    return sales.top_products_by_margin(star.fact_orders, star.dim_product, n)
+    return sales.top_products_by_margin(star.order_amounts, star.dim_product, n)
 
 
 def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose confirmed orders lose money in total."""
     star = build_star(spark, source_dir)
-    return sales.loss_making_products(star.fact_orders, star.dim_product)
+    return sales.loss_making_products(star.order_amounts, star.dim_product)
 
 
 def average_basket(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -60,13 +60,13 @@ def average_basket(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 def favourite_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each buying customer's favourite product category by confirmed spend."""
     star = build_star(spark, source_dir)
-    return sales.favourite_category(star.fact_orders, star.dim_product)
+    return sales.favourite_category(star.order_amounts, star.dim_product, star.dim_customer)
 
 
 def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact confirmed orders and approximate distinct buyers per month."""
     star = build_star(spark, source_dir)
-    return sales.approx_buyers_by_month(star.fact_orders, star.dim_date)
+    return sales.approx_buyers_by_month(star.order_amounts, star.dim_date, star.dim_customer)
 
 
 def customers_by_spend(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -83,7 +83,8 @@ class OrderFactSink:
             start_after = int(stored.agg(F.max("fact_key")).first()[0] or 0)
         unkeyed = facts.order_facts_unkeyed(candidates, self.dim_customer, self.products_keyed)
         extra = candidates.select("order_id", "customer_id", "order_date", "ingested_at")
-        keyed = assign_dense_keys(unkeyed.join(extra, "order_id"), "order_id", "fact_key", start_after=start_after)
+        keyed = assign_dense_keys(unkeyed.join(extra, "order_id"), "order_id", "fact_key", start_after=start_after,
+                                  keys=candidates.select("order_id"))
         self._write(keyed, "facts", batch_id)
         new = spark.read.parquet(f"{self.path('facts')}/batch_id={batch_id}")
         confirmed = new.filter((F.col("status_key") == CONFIRMED_KEY) & F.col("order_date").isNotNull())
