@@ -16,6 +16,7 @@ from comptoir.functions import dates, money
 from comptoir.functions.orders import STATUS_ROWS
 from comptoir.operators.keys import assign_dense_keys
 from comptoir.sources import schemas
+from comptoir.sources.io import literal_table
 
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
@@ -92,7 +93,7 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 
 def dim_status(spark: SparkSession, rows=None) -> DataFrame:
     """The three order statuses (key, code, label)."""
-    return spark.createDataFrame(rows or STATUS_ROWS, schemas.DIM_STATUS)
+    return literal_table(spark, rows or STATUS_ROWS, schemas.DIM_STATUS)
 
 
 def new_members(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:

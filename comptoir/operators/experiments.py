@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.sources.io import literal_table
+
 GROUP_SCHEMA = ("group_name string, customers bigint, buyers bigint, conversion double, recency_mean double, "
                 "frequency_mean double, monetary_mean double, monetary_std double, monetary_diff double, "
                 "t_stat double, p_value double")
@@ -51,4 +53,4 @@ def compare_groups(rfm: DataFrame, assignment: DataFrame, control: str, key: str
                 p = math.erfc(abs(t) / math.sqrt(2.0))
         out.append((name, r["customers"], r["buyers"], r["buyers"] / r["customers"], r["recency_mean"],
                     r["frequency_mean"], r["monetary_mean"], r["monetary_std"], diff, t, p))
-    return spark.createDataFrame(out, GROUP_SCHEMA)
+    return literal_table(spark, out, GROUP_SCHEMA)

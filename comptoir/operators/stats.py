@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+from comptoir.sources.io import literal_table
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +136,7 @@ def describe(df: DataFrame, features: list[str] = FEATURES, exact: bool = True,
     if exact:
         q = exact_quantiles(df, features, [0.25, 0.5, 0.75])
         rows = [(f, q[f][0.25], q[f][0.5], q[f][0.75]) for f in features]
-        quart = spark.createDataFrame(rows, "feature string, q25 double, q50 double, q75 double")
+        quart = literal_table(spark, rows, "feature string, q25 double, q50 double, q75 double")
         out = stats.join(F.broadcast(quart), "feature")
         cols = ["feature", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     else:
@@ -190,24 +192,34 @@ def clean_feature(c):
     return F.when(d.isNull() | F.isnan(d) | (F.abs(d) == float("inf")), F.lit(0.0)).otherwise(d)
 
 
-def standardize(df: DataFrame, features: list[str] = FEATURES, key: str = "customer_key",
-                prefix: str = "z_") -> DataFrame:
-    """z-scores ``(x - mean) / population std``; 0 for every row of a constant feature.
+def zscore_columns(df: DataFrame, features: list[str] = FEATURES, prefix: str = "z_") -> list:
+    """z-score expressions ``(x - mean) / population std`` (0 for a constant feature).
 
     The means and deviations (two numbers per feature) are computed in one
     aggregation and applied as literals, so scoring is a narrow projection.
     """
-    cleaned = df.select(key, *[clean_feature(F.col(f)).alias(f) for f in features])
-    stats = cleaned.agg(*[F.avg(f).alias(f"m_{f}") for f in features],
-                        *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
+    cleaned = {f: clean_feature(F.col(f)) for f in features}
+    moments = df.agg(*[F.avg(c).alias(f"m_{f}") for f, c in cleaned.items()],
+                     *[F.stddev_pop(c).alias(f"s_{f}") for f, c in cleaned.items()]).first()
     cols = []
     for f in features:
-        mean, sd = stats[f"m_{f}"], stats[f"s_{f}"]
+        mean, sd = moments[f"m_{f}"], moments[f"s_{f}"]
         if mean is None or sd is None or sd == 0 or math.isnan(sd):
             cols.append(F.lit(0.0).alias(f"{prefix}{f}"))
         else:
-            cols.append(((F.col(f) - F.lit(mean)) / F.lit(sd)).alias(f"{prefix}{f}"))
-    return cleaned.select(key, *cols)
+            cols.append(((cleaned[f] - F.lit(mean)) / F.lit(sd)).alias(f"{prefix}{f}"))
+    return cols
+
+
+def standardize(df: DataFrame, features: list[str] = FEATURES, key: str = "customer_key",
+                prefix: str = "z_") -> DataFrame:
+    """Key plus z-scores of ``features``; NULL, NaN and infinite values count as 0."""
+    return df.select(key, *zscore_columns(df, features, prefix))
+
+
+def with_zscores(df: DataFrame, features: list[str] = FEATURES, prefix: str = "z_") -> DataFrame:
+    """All columns of ``df`` plus the z-scores of ``features``."""
+    return df.select("*", *zscore_columns(df, features, prefix))
 
 
 def flag_names(conditions: list[tuple[str, object]]):

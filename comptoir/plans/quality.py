@@ -10,7 +10,7 @@ from comptoir.operators.quality import (DIM_CUSTOMER_CONTRACT, DIM_PRODUCT_CONTR
                                         RFM_SEGMENTS_CONTRACT)
 from comptoir.plans.star import build_star
 from comptoir.session import scratch_path
-from comptoir.sources.io import read_source, read_sources, write_table
+from comptoir.sources.io import literal_table, read_source, read_sources, write_table
 
 
 def _rule_segments(star) -> DataFrame:
@@ -62,7 +62,8 @@ def data_quality_audit(spark: SparkSession, source_dir: str, output_dir: str | N
     for f in firsts[1:]:
         first = first.unionByName(f)
     write_table(first, f"{output_dir}/first_failures", name="first_failures")
-    return spark.createDataFrame(summaries, "table_name string, valid bigint, invalid bigint, total bigint")
+    return literal_table(spark, [tuple(r) for r in summaries],
+                         "table_name string, valid bigint, invalid bigint, total bigint")
 
 
 def audit_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ lineage and an executor lost mid-sweep never re-runs the order facts.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +17,16 @@ from comptoir.operators import clustering, segments, stats
 from comptoir.operators.clustering import Z_COLS, TooFewPointsError
 from comptoir.operators.dimensions import DEFAULT_AS_OF
 from comptoir.plans.star import build_star
-from comptoir.session import checkpoint_root, scratch_path
-from comptoir.sources.io import export_csv, write_lines, write_table
+from comptoir.session import materialize, scratch_path
+from comptoir.sources.io import export_csv, literal_table, write_lines, write_table
 
 SEGMENT_COLUMNS = ["customer_key", "name", "segment", "segment_name", "recency", "frequency", "monetary"]
 
 
-def with_zscores(rfm: DataFrame, features: list[str] = stats.FEATURES) -> DataFrame:
-    """``rfm`` plus z-score columns (population deviation, 0 for a constant feature)."""
-    z = stats.standardize(rfm, features)
-    return rfm.join(z, "customer_key")
-
-
 def scaled_points(rfm: DataFrame) -> DataFrame:
-    """RFM rows with z-scores, checkpointed to the shared checkpoint folder."""
-    checkpoint_root(rfm.sparkSession)
-    return with_zscores(rfm).checkpoint(eager=True)
+    """RFM rows with z-scores, written once below the shared checkpoint folder."""
+    base = materialize(rfm, "rfm")
+    return materialize(stats.with_zscores(base), "rfm-scaled")
 
 
 def require_points(points: DataFrame, k: int) -> None:
@@ -75,31 +70,33 @@ def rfm_segmentation(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def sweep(points: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10,
-          silhouette_sample: int = 10_000) -> list[tuple[int, float, float | None]]:
+          silhouette_sample: int = 10_000, parallel_k: int = 3) -> list[tuple[int, float, float | None]]:
     """(k, inertia, silhouette) for each feasible k.
 
     The silhouette scores a seeded sample of ``silhouette_sample`` customers
     against all of them: exact while the customers fit in the sample, an
     O(sample · n) estimate beyond. A k needing more distinct points than
-    exist is skipped.
+    exist is skipped. Several k run at once from driver threads, each as
+    ordinary Spark jobs.
     """
     distinct = points.select(*Z_COLS).distinct().limit(max(ks) + 1).count()
-    out = []
-    for k in ks:
-        if distinct <= k:
-            continue
+
+    def one(k):
         model, cost = clustering.kmeans_fit(points, k, seed=seed, n_init=n_init)
         clustered = clustering.kmeans_assign(points, model)
         sil = clustering.silhouette(clustered, sample=silhouette_sample, seed=seed).first()["silhouette"]
-        out.append((k, float(cost), None if sil is None or math.isnan(sil) else float(sil)))
-    return out
+        return k, float(cost), None if sil is None or math.isnan(sil) else float(sil)
+
+    feasible = [k for k in ks if distinct > k]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_k)) as pool:
+        return sorted(pool.map(one, feasible))
 
 
 def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:
     """Inertia and silhouette of k-means for k = 2..8 on standardized RFM features."""
     points = scaled_points(build_star(spark, source_dir).rfm_features())
     rows = sweep(points, n_init=n_init)
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+    return literal_table(spark, rows, "k int, inertia double, silhouette double")
 
 
 def best_k(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:

@@ -63,3 +63,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root \
         else f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once to a new folder below the checkpoint root and read it back.
+
+    Cuts the lineage for multi-pass work (statistics, then scoring; many
+    k-means fits) so the upstream plan runs once, and a lost executor
+    re-reads the written files instead of recomputing the order facts.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

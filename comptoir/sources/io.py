@@ -107,3 +107,20 @@ def list_parts(path: str, suffix: str) -> list[str]:
     """Part files of a locally written table, in name order."""
     folder = local_folder(path)
     return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(suffix))
+
+
+def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small table of literal rows (NULLs allowed) built inside the JVM.
+
+    Used for code lists, report headings and a few driver-side numbers; the
+    rows become one inline expression, so no Python worker is involved.
+    """
+    from pyspark.sql import types as T
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    fields = schema.fields
+    if not rows:
+        empty = F.array().cast(T.ArrayType(schema))
+        return spark.range(1).select(F.inline(empty))
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
