@@ -9,6 +9,7 @@ from comptoir.operators import rfm as rfm_ops
 from comptoir.operators import sales
 from comptoir.operators.dimensions import DEFAULT_AS_OF
 from comptoir.plans.star import build_star
+from comptoir.session import materialize
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +72,9 @@ def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_by_spend(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every customer ranked by confirmed spend, highest first."""
-    ranked = rfm_ops.spend_ranking(build_star(spark, source_dir, as_of=as_of).rfm_features())
+    # Ranking reads the features three times (split points, range sizes, numbering): write them once.
+    rfm = materialize(build_star(spark, source_dir, as_of=as_of).rfm_features(), "rfm")
+    ranked = rfm_ops.spend_ranking(rfm)
     return ranked.select("customer_key", "recency", "frequency", "monetary", "spend_rank")
 
 
