@@ -23,3 +23,18 @@ def status_key(status: Column) -> Column:
     for code, key in STATUS_KEYS.items():
         expr = F.when(status == code, F.lit(key)) if expr is None else expr.when(status == code, F.lit(key))
     return expr.cast("int")
+
+
+def column_defaults(df, defaults: dict):
+    """Add columns that are absent from ``df`` with their default value.
+
+    Only omitted columns are filled: an explicit NULL in a present column
+    stays NULL, as with SQL column defaults on insert.
+    """
+    missing = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+# Defaults of the landing log and catalogue columns when a feed omits them.
+ORDER_DEFAULTS = {"status": CONFIRMED, "discount_pct": 0}
+PRODUCT_DEFAULTS = {"is_active": True}

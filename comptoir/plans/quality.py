@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators import constraints, quality, segments, versions
@@ -40,30 +40,30 @@ def data_quality_audit(spark: SparkSession, source_dir: str, output_dir: str | N
     Failing rows (key and failed fields) of each table are written under
     ``output_dir`` (default: a new folder below the checkpoint root) as
     ``failures_<table>``, and the five first failing rows per table by key as
-    ``first_failures``, so the examples are kept next to the counts.
+    ``first_failures``. Each table is read once: the counts are metrics
+    observed while its failures are written, and the examples are taken
+    from the written failures.
     """
     output_dir = output_dir or scratch_path(spark, "audit")
     summaries, firsts = [], []
     for name, (df, contract) in audit_tables(spark, source_dir).items():
-        audited = quality.audit(df, contract).persist()
-        try:
-            failed = audited.filter(F.size("failed") > 0).select(contract.key, "failed")
-            write_table(failed, f"{output_dir}/failures_{name}", name=name)
-            summaries.append(audited.agg(
-                F.count_if(F.size("failed") == 0).cast("long").alias("valid"),
-                F.count_if(F.size("failed") > 0).cast("long").alias("invalid"),
-                F.count(F.lit(1)).cast("long").alias("total")).select(
-                F.lit(name).alias("table_name"), "valid", "invalid", "total").collect()[0])
-            firsts.append(failed.orderBy(contract.key).limit(5).select(
-                F.lit(name).alias("table_name"), F.col(contract.key).cast("long").alias("row_key"), "failed"))
-        finally:
-            audited.unpersist()
+        obs = Observation(f"audit_{name}")
+        audited = quality.audit(df, contract).observe(
+            obs,
+            F.count_if(F.size("failed") == 0).cast("long").alias("valid"),
+            F.count_if(F.size("failed") > 0).cast("long").alias("invalid"),
+            F.count(F.lit(1)).cast("long").alias("total"))
+        path = f"{output_dir}/failures_{name}"
+        audited.filter(F.size("failed") > 0).select(contract.key, "failed").write.mode("overwrite").parquet(path)
+        metrics = obs.get
+        summaries.append((name, metrics["valid"], metrics["invalid"], metrics["total"]))
+        firsts.append(spark.read.parquet(path).orderBy(contract.key).limit(5).select(
+            F.lit(name).alias("table_name"), F.col(contract.key).cast("long").alias("row_key"), "failed"))
     first = firsts[0]
     for f in firsts[1:]:
         first = first.unionByName(f)
     write_table(first, f"{output_dir}/first_failures", name="first_failures")
-    return literal_table(spark, [tuple(r) for r in summaries],
-                         "table_name string, valid bigint, invalid bigint, total bigint")
+    return literal_table(spark, summaries, "table_name string, valid bigint, invalid bigint, total bigint")
 
 
 def audit_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -124,3 +124,39 @@ def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
         return spark.range(1).select(F.inline(empty))
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int = 8,
+              properties: dict | None = None, schema=None) -> DataFrame:
+    """Read a database table in parallel slices of ``partition_column``.
+
+    Without a partition column the whole table comes through one
+    connection; with one, each of ``num_partitions`` tasks reads its own
+    range, which is how a large source table should be read.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    df = reader.load()
+    if schema is not None:
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df
+
+
+def create_tables(spark: SparkSession, folder: str, table_schemas: dict, reset: bool = False) -> list[str]:
+    """Create empty Parquet tables with their declared schemas; returns the names created.
+
+    With ``reset`` every table is replaced by an empty one; otherwise only
+    missing tables are created, so an existing store is left untouched.
+    """
+    created = []
+    for name, schema in table_schemas.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        if reset or not table_exists(spark, path):
+            literal_table(spark, [], schema).write.mode("overwrite").parquet(path)
+            created.append(name)
+    return created

@@ -34,7 +34,7 @@ from comptoir.operators import dimensions, facts, quality
 from comptoir.operators.keys import assign_dense_keys
 from comptoir.operators.rfm import CONFIRMED_KEY
 from comptoir.operators.versions import first_versions, utc_date
-from comptoir.session import checkpoint_root, scratch_path
+from comptoir.session import materialize, scratch_path
 from comptoir.sources import schemas
 from comptoir.sources.io import read_sources, table_exists
 from comptoir.sources.schemas import TOTAL_MONEY
@@ -131,10 +131,9 @@ def start_order_facts(spark: SparkSession, source_dir: str, store_dir: str, chec
     src = read_sources(spark, source_dir)
     dim_c = dimensions.dim_customer(src.customers, as_of=as_of).select("customer_id", "customer_key")
     dim_p = dimensions.dim_product(src.products)
-    # Customer-sized and product-sized lookups, checkpointed so every batch reads them directly.
-    checkpoint_root(spark)
-    dim_c = dim_c.checkpoint(eager=True)
-    products_keyed = facts.product_lookup(dim_p, src.products).checkpoint(eager=True)
+    # Customer-sized and product-sized lookups, written once so every batch reads them directly.
+    dim_c = materialize(dim_c, "stream-customer-keys")
+    products_keyed = materialize(facts.product_lookup(dim_p, src.products), "stream-product-keys")
     sink = OrderFactSink(store_dir, dim_c, products_keyed)
     stream = order_stream(spark, log_folder or source_dir, max_files_per_trigger=max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(sink)

@@ -28,3 +28,21 @@ def test_quality_match_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_quality_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_data_quality_audit_counts_and_side_tables(spark, sf001, tmp_path):
+    from tests.oracle import duckdb_rows
+    out = str(tmp_path / "audit")
+    got = {r["table_name"]: (r["valid"], r["invalid"], r["total"])
+           for r in quality.data_quality_audit(spark, sf001, out).collect()}
+    for name, sql in [("dim_customer", quality_sql.AUDIT_DIM_CUSTOMER_SQL),
+                      ("dim_product", quality_sql.AUDIT_DIM_PRODUCT_SQL),
+                      ("fact_orders", quality_sql.AUDIT_FACT_ORDERS_SQL),
+                      ("rfm_segments", quality_sql.AUDIT_RFM_SEGMENTS_SQL)]:
+        _, failing = duckdb_rows(sf001, sql)
+        valid, invalid, total = got[name]
+        assert invalid == len(failing) and valid + invalid == total
+    firsts = spark.read.parquet(f"{out}/first_failures").groupBy("table_name").count().collect()
+    assert all(r["count"] <= 5 for r in firsts)
+    written = spark.read.parquet(f"{out}/failures_fact_orders").count()
+    assert written == got["fact_orders"][1]
