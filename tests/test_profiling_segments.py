@@ -35,3 +35,34 @@ def test_float_match_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", EXACT + FLOATS, ids=[c[0].__name__ for c in EXACT + FLOATS])
 def test_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql, digits=12, rel=1e-9)
+
+
+def test_sampled_silhouette_close_to_exact(spark, sf01):
+    exact = segments.silhouette_exact(spark, sf01).first()["silhouette"]
+    sampled = segments.silhouette_sampled(spark, sf01, m=1000, seed=5).first()
+    assert sampled["sampled"] == 1000 and sampled["customers"] == 1500
+    assert abs(sampled["silhouette"] - exact) <= 0.02
+    again = segments.silhouette_sampled(spark, sf01, m=1000, seed=5).first()["silhouette"]
+    assert again == sampled["silhouette"]
+    full = segments.silhouette_sampled(spark, sf01, m=10_000).first()["silhouette"]
+    assert full == pytest.approx(exact, abs=1e-12)
+
+
+def test_approx_quartiles_within_rank_error(spark, sf01):
+    from tests.oracle import duckdb_rows
+    from comptoir.plans.profiling_sql import _LONG
+    from comptoir.plans.star_sql import with_star
+    _, rows = duckdb_rows(sf01, with_star(_LONG + "\nSELECT feature, value FROM feature_values"))
+    values = {}
+    for f, v in rows:
+        values.setdefault(f, []).append(v)
+    for r in profiling.describe_features_approx(spark, sf01).collect():
+        vs = sorted(values[r["feature"]])
+        n = len(vs)
+        assert r["count"] == n
+        assert r["mean"] == pytest.approx(sum(vs) / n, rel=1e-9)
+        for p, q in [(0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])]:
+            assert q in vs
+            lo = sum(1 for v in vs if v < q)
+            hi = sum(1 for v in vs if v <= q)
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
