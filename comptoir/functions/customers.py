@@ -16,7 +16,7 @@ def tenure_months(signup: Column, as_of: Column, mode: str = "total") -> Column:
 
     ``total`` counts every whole month. ``component`` keeps only the months
     part of the elapsed years and months (truncating toward zero), so it never
-    exceeds 11; this is how the original warehouse computed tenure.
+    exceeds 11 (the months field of an elapsed years-and-months interval).
     """
     months = whole_months(signup, as_of)
     if mode == "total":
