@@ -70,7 +70,7 @@ def rfm_segmentation(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def sweep(points: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10,
-          silhouette_sample: int = 10_000, parallel_k: int = 3) -> list[tuple[int, float, float | None]]:
+          silhouette_sample: int = 10_000, parallel_k: int = 4) -> list[tuple[int, float, float | None]]:
     """(k, inertia, silhouette) for each feasible k.
 
     The silhouette scores a seeded sample of ``silhouette_sample`` customers
