@@ -27,96 +27,108 @@ def long_format(df: DataFrame, features: list[str], value_col: str = "value") ->
     return df.select(stacked.alias("s")).select("s.feature", f"s.{value_col}")
 
 
-def exact_quantiles(df: DataFrame, features: list[str], probs: list[float],
-                    accuracy: int = 100_000) -> dict[str, dict[float, float]]:
-    """Quantiles by linear interpolation at position ``p * (n - 1)`` (0-based), NULLs ignored.
+def exact_quantiles(df: DataFrame, features: list[str], probs: list[float], accuracy: int = 100_000,
+                    max_window: int = 200_000) -> dict[str, dict[float, float]]:
+    """Quantiles by linear interpolation at position ``p * (n - 1)`` (0-based), NULLs and NaN ignored.
 
     Returns ``{feature: {p: value}}``; a feature with no values maps each p to None.
+    Each needed order statistic is bracketed by sketch quantiles; a bracket
+    holding more than ``max_window`` distinct values is narrowed again with a
+    sketch over the bracket alone, so what reaches the driver stays bounded
+    whatever the number of rows.
     """
     values = long_format(df, features).filter(F.col("value").isNotNull() & ~F.isnan("value"))
     eps = 1.0 / accuracy
-    # Ranks needed (0-based) per feature are floor and ceil of p * (n - 1).
     margins = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-3 * eps, 3 * eps)})
     summary = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("lo_all"), F.max("value").alias("hi_all"),
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo_all"), F.max("value").alias("hi_all"),
         F.percentile_approx("value", margins, accuracy).alias("q")).collect()
     info = {r["feature"]: r for r in summary}
-    brackets = {}
+    result: dict[str, dict[float, float]] = {f: {p: None for p in probs} for f in features}
+    # Order statistics needed: (feature, 0-based rank) -> bracket (lo, hi).
+    brackets: dict[tuple[str, int], tuple[float, float]] = {}
     for f in features:
         r = info.get(f)
         if r is None or r["n"] == 0:
             continue
         q = dict(zip(margins, r["q"]))
         for p in probs:
-            lo = q[min(1.0, max(0.0, p - 3 * eps))]
-            hi = q[min(1.0, max(0.0, p + 3 * eps))]
-            if p - 3 * eps <= 0:
-                lo = r["lo_all"]
-            if p + 3 * eps >= 1:
-                hi = r["hi_all"]
-            brackets[(f, p)] = (lo, hi)
-    result: dict[str, dict[float, float]] = {f: {p: None for p in probs} for f in features}
-    pending = dict(brackets)
-    widen = 0
-    while pending:
-        resolved = _resolve_brackets(values, info, pending, result)
-        for key in resolved:
-            pending.pop(key)
-        widen += 1
-        for (f, p) in list(pending):
-            # The sketch missed its guarantee: fall back to the full range.
-            pending[(f, p)] = (info[f]["lo_all"], info[f]["hi_all"])
-        if widen > 2:
-            raise RuntimeError("exact quantile selection did not converge")
+            pos = p * (r["n"] - 1)
+            lo = r["lo_all"] if p - 3 * eps <= 0 else q[min(1.0, max(0.0, p - 3 * eps))]
+            hi = r["hi_all"] if p + 3 * eps >= 1 else q[min(1.0, max(0.0, p + 3 * eps))]
+            for k in {math.floor(pos), math.ceil(pos)}:
+                brackets[(f, k)] = (lo, hi)
+    stats_of = _select_order_statistics(values, info, brackets, accuracy, max_window)
+    for f in features:
+        r = info.get(f)
+        if r is None or r["n"] == 0:
+            continue
+        for p in probs:
+            pos = p * (r["n"] - 1)
+            k_lo, k_hi = math.floor(pos), math.ceil(pos)
+            v_lo, v_hi = stats_of[(f, k_lo)], stats_of[(f, k_hi)]
+            result[f][p] = v_lo + (pos - k_lo) * (v_hi - v_lo)
     return result
 
 
-def _resolve_brackets(values: DataFrame, info, pending, result) -> list:
-    """One pass: rows below each bracket and the distinct values inside it."""
-    conds_below = []
-    keys = list(pending)
-    for i, (f, p) in enumerate(keys):
-        lo, hi = pending[(f, p)]
-        conds_below.append(F.count_if((F.col("feature") == f) & (F.col("value") < lo)).alias(f"b{i}"))
-    below = values.agg(*conds_below).first()
-    in_any = None
-    for (f, p) in keys:
-        lo, hi = pending[(f, p)]
-        c = (F.col("feature") == f) & (F.col("value") >= lo) & (F.col("value") <= hi)
-        in_any = c if in_any is None else (in_any | c)
-    window_rows = (values.filter(in_any).groupBy("feature", "value")
-                   .agg(F.count(F.lit(1)).alias("m")).collect())
-    by_feature: dict[str, list] = {}
-    for r in window_rows:
-        by_feature.setdefault(r["feature"], []).append((r["value"], r["m"]))
-    done = []
-    for i, (f, p) in enumerate(keys):
-        lo, hi = pending[(f, p)]
-        n = info[f]["n"]
-        pos = p * (n - 1)
-        k_lo, k_hi = math.floor(pos), math.ceil(pos)
-        start = below[f"b{i}"]
-        inside = sorted(v for v in by_feature.get(f, []) if lo <= v[0] <= hi)
-        v_lo = _order_stat(inside, start, k_lo)
-        v_hi = _order_stat(inside, start, k_hi)
-        if v_lo is None or v_hi is None:
-            continue
-        result[f][p] = v_lo + (pos - k_lo) * (v_hi - v_lo)
-        done.append((f, p))
-    return done
-
-
-def _order_stat(sorted_counts, start: int, k: int):
-    """The k-th (0-based) value given ``start`` rows below the bracket."""
-    seen = start
-    if k < seen:
-        return None
-    for value, m in sorted_counts:
-        if k < seen + m:
-            return value
-        seen += m
-    return None
+def _in_bracket(lo, hi):
+    return (F.col("value") >= F.lit(lo)) & (F.col("value") <= F.lit(hi))
+
+
+def _select_order_statistics(values: DataFrame, info, brackets, accuracy: int, max_window: int) -> dict:
+    """The exact k-th smallest value for every (feature, k), given brackets that should contain it."""
+    found = {}
+    pending = dict(brackets)
+    for _ in range(8):
+        if not pending:
+            return found
+        keys = list(pending)
+        aggs = []
+        for i, (f, k) in enumerate(keys):
+            lo, hi = pending[(f, k)]
+            in_f = F.col("feature") == f
+            aggs += [F.count_if(in_f & (F.col("value") < F.lit(lo))).alias(f"b{i}"),
+                     F.count_if(in_f & _in_bracket(lo, hi)).alias(f"c{i}"),
+                     F.approx_count_distinct(F.when(in_f & _in_bracket(lo, hi), F.col("value"))).alias(f"d{i}")]
+        row = values.agg(*aggs).first()
+        small, wide = [], []
+        for i, (f, k) in enumerate(keys):
+            below, inside, distinct = row[f"b{i}"], row[f"c{i}"], row[f"d{i}"]
+            if not (below <= k < below + inside):
+                # The sketch missed its guarantee: search the whole range next round.
+                pending[(f, k)] = (info[f]["lo_all"], info[f]["hi_all"])
+                continue
+            (small if distinct <= max_window else wide).append((f, k, below, inside))
+        if small:
+            cond = None
+            for f, k, _, _ in small:
+                c = (F.col("feature") == f) & _in_bracket(*pending[(f, k)])
+                cond = c if cond is None else (cond | c)
+            counted = values.filter(cond).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("m")).collect()
+            for f, k, below, _ in small:
+                lo, hi = pending[(f, k)]
+                inside = sorted((r["value"], r["m"]) for r in counted if r["feature"] == f and lo <= r["value"] <= hi)
+                seen = below
+                for value, m in inside:
+                    if k < seen + m:
+                        found[(f, k)] = value
+                        break
+                    seen += m
+                pending.pop((f, k))
+        for f, k, below, inside in wide:
+            if (f, k) not in pending:
+                continue
+            lo, hi = pending[(f, k)]
+            # Narrow the bracket with a sketch of the bracket's own values.
+            rel = (k - below) / max(inside - 1, 1)
+            eps = 1.0 / accuracy
+            probs = [max(0.0, rel - 3 * eps), min(1.0, rel + 3 * eps)]
+            sub = values.filter((F.col("feature") == f) & _in_bracket(lo, hi))
+            q = sub.agg(F.percentile_approx("value", probs, accuracy).alias("q")).first()["q"]
+            new_lo = lo if probs[0] == 0.0 else q[0]
+            new_hi = hi if probs[1] == 1.0 else q[1]
+            pending[(f, k)] = (new_lo, new_hi)
+    raise RuntimeError("exact quantile selection did not converge")
 
 
 def describe(df: DataFrame, features: list[str] = FEATURES, exact: bool = True,

@@ -168,3 +168,14 @@ def test_contract_plan_has_no_shuffle_or_python(spark):
                                  F.lit(Decimal("1.00")).alias("monetary"))
     plan = quality.audit(df, quality.RFM_SEGMENTS_CONTRACT)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_exact_quantiles_narrow_wide_brackets(spark):
+    rng = np.random.default_rng(9)
+    values = np.concatenate([rng.normal(0, 1, 3000), np.full(500, 2.5)])
+    df = spark.createDataFrame([(float(v),) for v in values], "recency double")
+    probs = [0.1, 0.25, 0.5, 0.75, 0.99]
+    # A coarse sketch and a tiny window force the narrowing path.
+    q = stats.exact_quantiles(df, ["recency"], probs, accuracy=20, max_window=50)
+    for p in probs:
+        assert q["recency"][p] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
