@@ -179,3 +179,51 @@ def test_exact_quantiles_narrow_wide_brackets(spark):
     q = stats.exact_quantiles(df, ["recency"], probs, accuracy=20, max_window=50)
     for p in probs:
         assert q["recency"][p] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
+
+
+_STATUSES = ["Confirmée", "Annulée", "En attente", "confirmée", None]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.sampled_from([None, 1, 2]), st.sampled_from([None, 10]),
+                          st.sampled_from([None, 0, 1, 3]), st.sampled_from(_STATUSES),
+                          st.sampled_from([None, "0.00", "12.50"]), st.integers(0, 3)),
+                min_size=1, max_size=40))
+def test_first_versions_match_brute_force(spark, raw):
+    d = dt.date(2024, 1, 1)
+    rows = [(o, c, p, q, d, s, None if disc is None else Decimal(disc), _ts(h)) for o, c, p, q, s, disc, h in raw]
+    got = sorted(tuple(r) for r in versions.first_versions(spark.createDataFrame(rows, ORDER_SCHEMA)).collect())
+
+    def rank(r):
+        def nl(v):
+            return (v is None, v if v is not None else 0)
+        return (r[7], nl(r[3]), (r[5] is None, r[5] or ""), nl(r[6]), nl(r[1]), nl(r[2]), nl(r[4]))
+
+    best = {}
+    for r in rows:
+        if r[0] not in best or rank(r) < rank(best[r[0]]):
+            best[r[0]] = r
+    assert got == sorted(best.values())
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.integers(0, 499), st.integers(0, 99_999_99), st.integers(0, 10_000), st.integers(0, 99_999_99))
+def test_amounts_are_exact_and_rounded_once(spark, q, price_cents, disc_bp, cost_cents):
+    from decimal import ROUND_HALF_UP
+
+    from comptoir.functions import money
+    price, cost = Decimal(price_cents) / 100, Decimal(cost_cents) / 100
+    disc = Decimal(disc_bp) / 100
+    df = spark.createDataFrame([(q, price, disc, cost)],
+                               "q int, p decimal(10,2), d decimal(5,2), c decimal(10,2)")
+    net, margin = money.order_amounts(F.col("q"), F.col("p"), F.col("d"), F.col("c"))
+    try:
+        got = df.select(net, margin).first()
+    except Exception:
+        # Amounts beyond decimal(10,2) must fail, not wrap or turn NULL.
+        exact = q * price * (1 - disc / 100)
+        assert abs(exact) >= Decimal("99999999.995") or abs(exact - q * cost) >= Decimal("99999999.995")
+        return
+    exact = q * price * (1 - disc / 100)
+    assert got[0] == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert got[1] == (exact - q * cost).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
