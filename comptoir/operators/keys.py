@@ -17,25 +17,54 @@ from pyspark.sql import functions as F
 _BUCKET = "__key_range"
 _ROW = "__key_row"
 _LEAD = "__key_lead"
+_IDX = "__key_index"
 
 
-def range_splits(df: DataFrame, lead: Column, ranges: int) -> list[float]:
-    """Approximate quantile split points of ``lead`` (as double) for ``ranges`` ranges."""
+def quantile_points(df: DataFrame, lead: Column, ranges: int) -> list[float]:
+    """Approximate quantiles of ``lead`` (as double) at 1/ranges .. (ranges-1)/ranges, repeats kept.
+
+    A value repeated in the list holds more than one range's share of the
+    rows: a heavy tie.
+    """
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
     accuracy = max(10_000, 20 * ranges)
     row = df.agg(F.percentile_approx(lead.cast("double"), probs, accuracy).alias("q")).first()
     values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(float(v) for v in values if v is not None))
+    return [float(v) for v in values if v is not None]
+
+
+def range_splits(df: DataFrame, lead: Column, ranges: int) -> list[float]:
+    """Distinct approximate quantile split points of ``lead`` for ``ranges`` ranges."""
+    return sorted(set(quantile_points(df, lead, ranges)))
 
 
-def _bucketed(df: DataFrame, lead: Column, splits: list[float]) -> DataFrame:
-    with_lead = df.withColumn(_LEAD, lead)
+def _with_bucket(df: DataFrame, lead: Column, second: Column | None, splits: list[float],
+                 sub_splits: dict[float, list[float]]) -> DataFrame:
+    """``df`` plus the range id of each row, heavy ties of the lead split again on the second column.
+
+    Rows fall into [split_i, split_i+1) ranges of the lead, found by binary
+    search over the split points. Inside the range that starts at a heavy
+    value v, rows with lead = v are cut again by quantiles of the second
+    column and the rows after v come last, so ids stay in sort order.
+    """
     if not splits:
-        return with_lead.withColumn(_BUCKET, F.lit(0))
-    bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol=_LEAD, outputCol=_BUCKET)
-    return bucketizer.transform(with_lead).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
+    bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol=_LEAD, outputCol=_IDX)
+    indexed = bucketizer.transform(df.withColumn(_LEAD, lead))
+    idx = F.col(_IDX).cast("long")
+    if not sub_splits or second is None:
+        return indexed.withColumn(_BUCKET, idx).drop(_LEAD, _IDX)
+    width = max(len(v) for v in sub_splits.values()) + 2
+    sub = F.lit(0)
+    for v, cuts in sub_splits.items():
+        inside = F.lit(0)
+        for c in cuts:
+            inside = inside + (second >= F.lit(c)).cast("int")
+        sub = F.when(F.col(_LEAD) == F.lit(v), inside).when(
+            idx == F.lit(splits.index(v) + 1), F.lit(width - 1)).otherwise(sub)
+    return indexed.withColumn(_BUCKET, idx * width + sub).drop(_LEAD, _IDX)
 
 
 def assign_dense_keys(df: DataFrame, order_col: str | list[str], key_col: str, start_after: int = 0,
@@ -45,8 +74,10 @@ def assign_dense_keys(df: DataFrame, order_col: str | list[str], key_col: str, s
 
     ``order_col`` is one column or a list whose combination is unique and
     not NULL; ranges are cut on the first column (descending when
-    ``descending_lead``). ``ranges`` defaults to the session's shuffle
-    partition count; each range is numbered by one task.
+    ``descending_lead``), and a value of it shared by many rows (say every
+    customer who never bought, at spend 0) is cut again on the second
+    column, so no tie lands whole in one task. ``ranges`` defaults to the
+    session's shuffle partition count; each range is numbered by one task.
 
     ``keys`` optionally gives a cheaper frame holding exactly the same values
     of the leading column, one row per row of ``df`` (for instance the
@@ -57,22 +88,33 @@ def assign_dense_keys(df: DataFrame, order_col: str | list[str], key_col: str, s
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizing = keys if keys is not None else df.select(*order_cols)
     lead = F.col(order_cols[0]).cast("double")
     if descending_lead:
         lead = -lead
-    sizing = keys if keys is not None else df.select(order_cols[0])
-    sizing = sizing.select(F.col(order_cols[0]))
-    splits = range_splits(sizing, lead, ranges)
-    bucketed = _bucketed(df, lead, splits)
+    points = quantile_points(sizing, lead, ranges)
+    splits = sorted(set(points))
+    second = None
+    sub_splits: dict[float, list[float]] = {}
+    heavy = {v: points.count(v) for v in splits if points.count(v) > 1}
+    if heavy and len(order_cols) > 1 and order_cols[1] in sizing.columns:
+        second = F.col(order_cols[1]).cast("double")
+        parts = max(heavy.values()) + 1
+        probs = [i / parts for i in range(1, parts)]
+        rows = (sizing.filter(lead.isin(list(heavy))).groupBy(lead.alias("v"))
+                .agg(F.percentile_approx(second, probs, max(10_000, 20 * parts)).alias("q")).collect())
+        sub_splits = {float(r["v"]): sorted(set(float(x) for x in r["q"])) for r in rows}
     # Row counts per range (a few numbers), turned into start offsets.
-    counts = _bucketed(sizing, lead, splits).groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    counts = _with_bucket(sizing, lead, second, splits, sub_splits).groupBy(_BUCKET).agg(
+        F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _BUCKET,
         (F.sum("__n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
          ).alias("__offset"))
     sort = [F.col(order_cols[0]).desc() if descending_lead else F.col(order_cols[0])] + \
         [F.col(c) for c in order_cols[1:]]
-    numbered = bucketed.withColumn(_ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*sort)))
+    numbered = _with_bucket(df, lead, second, splits, sub_splits).withColumn(
+        _ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*sort)))
     keyed = numbered.join(F.broadcast(offsets), _BUCKET, "left")
     key = (F.lit(start_after) + F.coalesce(F.col("__offset"), F.lit(0)) + F.col(_ROW)).cast("long")
     cols = [c for c in df.columns if c != key_col]

@@ -227,3 +227,26 @@ def test_amounts_are_exact_and_rounded_once(spark, q, price_cents, disc_bp, cost
     exact = q * price * (1 - disc / 100)
     assert got[0] == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     assert got[1] == (exact - q * cost).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_dense_keys_split_heavy_ties(spark):
+    # A third of the rows share the leading value; the tie is cut on the second column.
+    rows = [(k, 0.0) for k in range(1, 301)] + [(k, float(k % 17)) for k in range(301, 901)]
+    df = spark.createDataFrame(rows, "key long, m double")
+    got = {r["key"]: r["rank"] for r in
+           assign_dense_keys(df, ["m", "key"], "rank", descending_lead=True, ranges=6).collect()}
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {key: i + 1 for i, (key, _) in enumerate(expected)}
+    from comptoir.operators.keys import quantile_points
+    points = quantile_points(df, -F.col("m"), 6)
+    assert points.count(0.0) >= 2
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 10**6)), min_size=1, max_size=200, unique_by=lambda t: t[1]))
+def test_dense_keys_ranks_with_ties_property(spark, pairs):
+    df = spark.createDataFrame([(k, float(m)) for m, k in pairs], "key long, m double")
+    got = {r["key"]: r["rank"] for r in
+           assign_dense_keys(df, ["m", "key"], "rank", descending_lead=True, ranges=5).collect()}
+    expected = sorted(((k, m) for m, k in pairs), key=lambda r: (-r[1], r[0]))
+    assert got == {key: i + 1 for i, (key, _) in enumerate(expected)}
