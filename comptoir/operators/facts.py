@@ -21,7 +21,8 @@ def product_lookup(dim_product: DataFrame, products: DataFrame) -> DataFrame:
     """
     keys = dim_product.select("product_id", "product_key")
     prices = products.select("product_id", "price", "unit_cost")
-    return keys.join(prices, "product_id", "full")
+    # Every catalogue product has a dimension member (the load appends new ones first).
+    return keys.join(prices, "product_id", "left")
 
 
 def _priced(joined: DataFrame, null_policy: str, keep: list[str]) -> DataFrame:
