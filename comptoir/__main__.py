@@ -20,10 +20,11 @@ JOBS = {
     **{name: getattr(sales, name) for name in [
         "monthly_revenue", "revenue_by_price_tier", "revenue_by_region_and_tenure", "weekday_sales",
         "status_mix_by_month", "top_products_by_margin", "loss_making_products", "average_basket",
-        "favourite_category", "approx_buyers_by_month", "customers_by_spend", "top_customers"]},
+        "favourite_category", "approx_buyers_by_month", "customers_by_spend", "top_customers",
+        "cohort_retention"]},
     **{name: getattr(profiling, name) for name in [
         "describe_features", "describe_features_approx", "feature_null_counts", "feature_histograms",
-        "standardize_features", "rfm_outliers_zscore", "rfm_outliers_iqr"]},
+        "standardize_features", "rfm_outliers_zscore", "rfm_outliers_iqr", "rfm_scores"]},
     **{name: getattr(segments, name) for name in [
         "rank_clusters", "segment_profile", "segment_share", "segment_points", "segment_report",
         "cluster_inertia", "silhouette_exact", "silhouette_sampled"]},

@@ -155,3 +155,27 @@ def revenue_by_region_and_tenure(dim_customer: DataFrame, rfm: DataFrame) -> Dat
                  F.count_if(F.col("frequency") > 0).cast("long").alias("buyers"),
                  F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("orders"),
                  _money_sum("monetary").alias("net_amount")))
+
+
+def cohort_retention(amounts: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Share of each signup-month cohort buying in each later month.
+
+    Confirmed orders are first reduced to distinct (customer, month) pairs
+    (map-side partial aggregation), then joined to the customer dimension
+    for the cohort; only months at or after the signup month count.
+    """
+    month_index = F.year("order_date") * 12 + F.month("order_date")
+    active = (confirmed_facts(amounts).filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", month_index.alias("m")).agg(F.count(F.lit(1)).alias("n")))
+    cohorts = dim_customer.filter(F.col("signup_date").isNotNull()).select(
+        "customer_id",
+        (F.year("signup_date") * 100 + F.month("signup_date")).cast("int").alias("cohort_month"),
+        (F.year("signup_date") * 12 + F.month("signup_date")).alias("c"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    per = (active.join(cohorts, "customer_id")
+           .withColumn("months_since", (F.col("m") - F.col("c")).cast("int"))
+           .filter(F.col("months_since") >= 0)
+           .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active")))
+    return (per.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "customers", "active",
+                    (F.col("active") / F.col("customers")).alias("retention")))

@@ -266,3 +266,27 @@ def iqr_outliers(df: DataFrame, features: list[str], key: str = "customer_key",
     flags = flag_names(conds)
     return (df.withColumn("outlier_features", flags).filter(F.size("outlier_features") > 0)
             .select(key, *features, "outlier_features"))
+
+
+def quantile_scores(df: DataFrame, features: list[str], reverse: set[str] | None = None, bins: int = 5,
+                    key: str = "customer_key", prefix: str = "", suffix: str = "_score") -> DataFrame:
+    """Score each feature 1..bins by its exact quantile thresholds (ties share a score).
+
+    score = 1 + number of thresholds (at 1/bins, 2/bins, ...) the value exceeds; for a feature in
+    ``reverse`` (lower is better, like recency) the scale is flipped.
+    """
+    reverse = reverse or set()
+    probs = [i / bins for i in range(1, bins)]
+    q = exact_quantiles(df, features, probs)
+    cols = []
+    for f in features:
+        x = F.col(f).cast("double")
+        score = F.lit(1)
+        for p in probs:
+            t = q[f][p]
+            if t is not None:
+                score = score + (x > F.lit(t)).cast("int")
+        if f in reverse:
+            score = F.lit(bins + 1) - score
+        cols.append(score.cast("int").alias(f"{prefix}{f}{suffix}"))
+    return df.select(key, *features, *cols)

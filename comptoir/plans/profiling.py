@@ -54,3 +54,10 @@ def rfm_outliers_iqr(spark: SparkSession, source_dir: str, k: float = 1.5) -> Da
     """Buyers outside the interquartile fences of frequency or monetary value."""
     buyers = _rfm_written(spark, source_dir).filter(F.col("frequency") > 0)
     return stats.iqr_outliers(buyers, ["frequency", "monetary"], k=k)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classic 1-5 RFM scores by exact quintiles (recency reversed) and the three-digit RFM cell."""
+    scored = stats.quantile_scores(_rfm_written(spark, source_dir), stats.FEATURES, reverse={"recency"})
+    cell = F.concat(*[F.col(f"{f}_score").cast("string") for f in stats.FEATURES])
+    return scored.withColumn("rfm_cell", cell)

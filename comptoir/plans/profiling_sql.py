@@ -83,3 +83,27 @@ SELECT * FROM (
                            THEN 'monetary' END], lambda x: x IS NOT NULL) AS outlier_features
   FROM buyers, quartiles) flagged
 WHERE len(outlier_features) > 0""")
+
+
+_THRESHOLDS = ", ".join(f"quantile_cont(CAST({f} AS DOUBLE), {p}) AS {f[0]}{i}"
+                        for f in ["recency", "frequency", "monetary"]
+                        for i, p in enumerate([0.2, 0.4, 0.6, 0.8], start=1))
+
+
+def _score(f: str) -> str:
+    hits = " + ".join(f"CASE WHEN CAST({f} AS DOUBLE) > {f[0]}{i} THEN 1 ELSE 0 END" for i in range(1, 5))
+    return f"(1 + {hits})"
+
+
+RFM_SCORES_SQL = with_star(f""",
+thresholds AS (SELECT {_THRESHOLDS} FROM rfm_features),
+scored AS (
+  SELECT customer_key, recency, frequency, monetary,
+         CAST(6 - {_score("recency")} AS INTEGER) AS recency_score,
+         CAST({_score("frequency")} AS INTEGER) AS frequency_score,
+         CAST({_score("monetary")} AS INTEGER) AS monetary_score
+  FROM rfm_features, thresholds
+)
+SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) || CAST(monetary_score AS VARCHAR)
+          AS rfm_cell
+FROM scored""")

@@ -86,3 +86,9 @@ def top_customers(spark: SparkSession, source_dir: str, n: int = 5, as_of=DEFAUL
     ranked = top.withColumn("spend_rank", F.row_number().over(
         Window.orderBy(F.col("monetary").desc(), F.col("customer_key"))).cast("int"))
     return ranked.select("spend_rank", "customer_key", "name", "recency", "frequency", "monetary")
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each signup-month cohort of customers buying in each later month."""
+    star = build_star(spark, source_dir)
+    return sales.cohort_retention(star.order_amounts, star.dim_customer)

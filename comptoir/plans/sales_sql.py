@@ -76,3 +76,22 @@ TOP_CUSTOMERS_SQL = with_star("""
 SELECT CAST(row_number() OVER (ORDER BY monetary DESC, customer_key) AS INTEGER) AS spend_rank,
        customer_key, name, recency, frequency, monetary
 FROM rfm_features ORDER BY spend_rank LIMIT 5""")
+
+COHORT_RETENTION_SQL = with_star(""",
+fv AS (
+  SELECT v.customer_id, year(v.order_date) * 12 + month(v.order_date) AS m
+  FROM first_versions v JOIN fact_orders f ON v.order_id = f.order_id
+  WHERE f.status_key = 1 AND f.date_key IS NOT NULL AND v.customer_id IS NOT NULL
+  GROUP BY 1, 2
+),
+cohorts AS (
+  SELECT customer_id, CAST(year(signup_date) * 100 + month(signup_date) AS INTEGER) AS cohort_month,
+         year(signup_date) * 12 + month(signup_date) AS c
+  FROM dim_customer WHERE signup_date IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(*)::BIGINT AS customers FROM cohorts GROUP BY cohort_month)
+SELECT a.cohort_month, a.months_since, s.customers, a.active, a.active / s.customers AS retention
+FROM (SELECT c.cohort_month, CAST(fv.m - c.c AS INTEGER) AS months_since, count(*)::BIGINT AS active
+      FROM fv JOIN cohorts c ON fv.customer_id = c.customer_id
+      WHERE fv.m - c.c >= 0 GROUP BY 1, 2) a
+JOIN sizes s ON a.cohort_month = s.cohort_month""")

@@ -4,6 +4,7 @@ from comptoir.plans import profiling, profiling_sql, segments, segments_sql
 from tests.oracle import assert_same
 
 EXACT = [
+    (profiling.rfm_scores, profiling_sql.RFM_SCORES_SQL),
     (profiling.feature_null_counts, profiling_sql.FEATURE_NULL_COUNTS_SQL),
     (profiling.feature_histograms, profiling_sql.FEATURE_HISTOGRAMS_SQL),
     (segments.rank_clusters, segments_sql.RANK_CLUSTERS_SQL),

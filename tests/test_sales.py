@@ -15,6 +15,7 @@ CASES = [
     (sales.favourite_category, sales_sql.FAVOURITE_CATEGORY_SQL),
     (sales.customers_by_spend, sales_sql.CUSTOMERS_BY_SPEND_SQL),
     (sales.top_customers, sales_sql.TOP_CUSTOMERS_SQL),
+    (sales.cohort_retention, sales_sql.COHORT_RETENTION_SQL),
 ]
 
 
