@@ -27,7 +27,7 @@ JOBS = {
         "standardize_features", "rfm_outliers_zscore", "rfm_outliers_iqr", "rfm_scores"]},
     **{name: getattr(segments, name) for name in [
         "rank_clusters", "segment_profile", "segment_share", "segment_points", "segment_report",
-        "cluster_inertia", "silhouette_exact", "silhouette_sampled"]},
+        "cluster_inertia", "silhouette_exact", "silhouette_sampled", "rfm_segment_migration"]},
     **{name: getattr(segmentation, name) for name in ["rfm_segmentation", "k_sweep", "best_k"]},
     **{name: getattr(quality, name) for name in [
         "data_quality_audit", "audit_dim_customer", "audit_dim_product", "audit_fact_orders",

@@ -97,3 +97,38 @@ ab AS (
 SELECT avg(CASE WHEN own_n <= 1 OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette,
        count(*)::BIGINT AS customers
 FROM ab""")
+
+
+def _snapshot(label: str, day: str) -> str:
+    return f"""
+rfm_{label} AS (
+  SELECT d.customer_key, CAST(COALESCE(DATE '{day}' - t.last_date, 999) AS INTEGER) AS recency,
+         CAST(COALESCE(t.orders, 0) AS BIGINT) AS frequency, CAST(COALESCE(t.spend, 0) AS DECIMAL(20,2)) AS monetary
+  FROM dim_customer d
+  LEFT JOIN (SELECT f.customer_key, max(dd.full_date) AS last_date, count(*) AS orders, sum(f.net_amount) AS spend
+             FROM fact_orders f JOIN dim_date dd ON f.date_key = dd.date_key
+             WHERE f.status_key = 1 AND f.customer_key IS NOT NULL AND dd.full_date < DATE '{day}'
+             GROUP BY f.customer_key) t ON d.customer_key = t.customer_key
+),
+cl_{label} AS (
+  SELECT *, CASE WHEN frequency = 0 THEN 0 WHEN recency <= 90 THEN 1 WHEN recency <= 365 THEN 2 ELSE 3 END
+            AS cluster
+  FROM rfm_{label}
+),
+rank_{label} AS (
+  SELECT cluster, CAST(row_number() OVER (ORDER BY mean_monetary DESC, first_key) - 1 AS INTEGER) AS segment
+  FROM (SELECT cluster, avg(CAST(monetary AS DOUBLE)) AS mean_monetary, min(customer_key) AS first_key
+        FROM cl_{label} GROUP BY cluster) g
+),
+seg_{label} AS (
+  SELECT c.customer_key, r.segment,
+         ['👑 Champions', '📈 Fidèles', '👋 Nouveaux/Récents', '⚠️ À risque'][r.segment + 1] AS segment_name
+  FROM cl_{label} c JOIN rank_{label} r ON c.cluster = r.cluster
+)"""
+
+
+RFM_SEGMENT_MIGRATION_SQL = with_star("," + _snapshot("from", "2025-07-01") + "," + _snapshot("to", "2026-01-01") + """
+SELECT a.segment AS from_segment, a.segment_name AS from_name, b.segment AS to_segment, b.segment_name AS to_name,
+       count(*)::BIGINT AS customers
+FROM seg_from a JOIN seg_to b ON a.customer_key = b.customer_key
+GROUP BY 1, 2, 3, 4""")

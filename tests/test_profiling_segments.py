@@ -12,6 +12,7 @@ EXACT = [
     (segments.segment_share, segments_sql.SEGMENT_SHARE_SQL),
     (segments.segment_points, segments_sql.SEGMENT_POINTS_SQL),
     (segments.segment_report, segments_sql.SEGMENT_REPORT_SQL),
+    (segments.rfm_segment_migration, segments_sql.RFM_SEGMENT_MIGRATION_SQL),
 ]
 FLOATS = [
     (profiling.describe_features, profiling_sql.DESCRIBE_FEATURES_SQL),
