@@ -250,3 +250,23 @@ def test_dense_keys_ranks_with_ties_property(spark, pairs):
            assign_dense_keys(df, ["m", "key"], "rank", descending_lead=True, ranges=5).collect()}
     expected = sorted(((k, m) for m, k in pairs), key=lambda r: (-r[1], r[0]))
     assert got == {key: i + 1 for i, (key, _) in enumerate(expected)}
+
+
+def test_silhouette_with_many_blocks_equals_brute_force(spark):
+    rng = np.random.default_rng(21)
+    n = 600
+    pts = rng.normal(0, 1, (n, 3)) + np.repeat(np.array([[0, 0, 0], [3, 0, 0], [0, 3, 0]]), n // 3, axis=0)
+    lab = np.repeat([0, 1, 2], n // 3)
+    rows = [(i, float(p[0]), float(p[1]), float(p[2]), int(c)) for i, (p, c) in enumerate(zip(pts, lab))]
+    df = spark.createDataFrame(rows, "customer_key long, z_recency double, z_frequency double, z_monetary double, "
+                                     "cluster int")
+    scores = clustering.silhouette_scores(df, df, block_size=50).toPandas().sort_values("customer_key")
+    assert len(scores) == n
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(2))
+    expected = []
+    for i in range(n):
+        own = lab == lab[i]
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in range(3) if c != lab[i])
+        expected.append((b - a) / max(a, b))
+    assert np.allclose(scores["s"].to_numpy(), np.array(expected), atol=1e-12)
