@@ -24,12 +24,9 @@ late order updates its own day.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.dates import date_from_key
 from comptoir.operators import dimensions, facts, quality
 from comptoir.operators.keys import assign_dense_keys
 from comptoir.operators.rfm import CONFIRMED_KEY

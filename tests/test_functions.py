@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from comptoir.functions import customers, dates, money
 from comptoir.functions.email import is_well_formed_email
@@ -71,7 +70,7 @@ def test_region_email_flag_and_status(spark):
                 [("Paris",), ("paris",), (" Paris",), (None,)]) == \
         ["île-de-france", "autre_regions", "autre_regions", "autre_regions"]
     assert _one(spark, customers.has_email(F.col("e")), "e string", [("",), (None,), ("x",)]) == [True, False, True]
-    decomposed = "Confirmée"
+    decomposed = unicodedata.normalize("NFD", "Confirmée")
     assert _one(spark, status_key(F.col("s")), "s string",
                 [("Confirmée",), ("Annulée",), ("En attente",), ("confirmée",), ("Confirmée ",), (decomposed,),
                  (None,)]) == [1, 2, 3, None, None, None, None]

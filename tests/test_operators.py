@@ -1,8 +1,6 @@
 """Operators checked against brute-force versions on rows built here."""
 
 import datetime as dt
-import itertools
-import math
 from decimal import Decimal
 
 import numpy as np

@@ -1,9 +1,7 @@
 import glob
-import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from comptoir.operators import stats
 from comptoir.operators.clustering import Z_COLS, TooFewPointsError
