@@ -95,3 +95,20 @@ def test_email_rule(spark):
             ("a@@shop.com",), ("A.B+tag@Shop.COM",), ("x" * 250 + "@a.fr",)]
     got = _one(spark, is_well_formed_email(F.col("e")), "e string", rows)
     assert got == [None, True, False, False, False, True, False, False, True, False, False, False, True, False]
+
+
+def test_csv_export_round_trip_keeps_quotes_spaces_and_accents(spark, tmp_path):
+    from comptoir.sources.io import export_csv
+    # Names made up for the test, with the awkward characters a register holds.
+    rows = [(1, ' Élodie "Lou" Martin ', "👑 Champions"), (2, "a,b", "⚠️ À risque"), (3, "", None),
+            (4, "line\\back", "📈 Fidèles")]
+    df = spark.createDataFrame(rows, "customer_key long, name string, segment_name string")
+    path = str(tmp_path / "export.csv")
+    export_csv(df.orderBy("customer_key"), path)
+    back = (spark.read.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema("customer_key long, name string, segment_name string").csv(path))
+    got = sorted(tuple(r) for r in back.collect())
+    assert [g[0] for g in got] == [1, 2, 3, 4]
+    assert got[0][1] == ' Élodie "Lou" Martin ' and got[1][1] == "a,b" and got[3][1] == "line\\back"
+    assert got[0][2] == "👑 Champions" and got[2][2] is None
