@@ -1,6 +1,6 @@
 """k-means customer segmentation: the k sweep, the best k and the published segments.
 
-The feature table is customer-sized; it is checkpointed to the shared
+The feature table is customer-sized; it is written once below the shared
 checkpoint folder before the fits, so the many k-means passes read a short
 lineage and an executor lost mid-sweep never re-runs the order facts.
 """
