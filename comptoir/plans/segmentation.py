@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,23 +74,34 @@ def sweep(points: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10,
           silhouette_sample: int = 10_000, parallel_k: int = 4) -> list[tuple[int, float, float | None]]:
     """(k, inertia, silhouette) for each feasible k.
 
-    The silhouette scores a seeded sample of ``silhouette_sample`` customers
-    against all of them: exact while the customers fit in the sample, an
-    O(sample · n) estimate beyond. A k needing more distinct points than
-    exist is skipped. Several k run at once from driver threads, each as
-    ordinary Spark jobs.
+    The fits for different k run at once from driver threads, each as
+    ordinary Spark jobs. The silhouettes of all k share one pass over the
+    point distances; they score a seeded sample of ``silhouette_sample``
+    customers against all of them: exact while the customers fit in the
+    sample, an O(sample · n) estimate beyond. A k needing more distinct
+    points than exist is skipped.
     """
     distinct = points.select(*Z_COLS).distinct().limit(max(ks) + 1).count()
+    feasible = [k for k in ks if distinct > k]
+    if not feasible:
+        return []
 
-    def one(k):
+    def fit(k):
         model, cost = clustering.kmeans_fit(points, k, seed=seed, n_init=n_init)
-        clustered = clustering.kmeans_assign(points, model)
-        sil = clustering.silhouette(clustered, sample=silhouette_sample, seed=seed).first()["silhouette"]
-        return k, float(cost), None if sil is None or math.isnan(sil) else float(sil)
+        return k, model, cost
 
-    feasible = [k for k in ks if distinct > k]
     with ThreadPoolExecutor(max_workers=max(1, parallel_k)) as pool:
-        return sorted(pool.map(one, feasible))
+        fits = sorted(pool.map(fit, feasible), key=lambda t: t[0])
+    labelled = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(points)
+    for k, model, _ in fits:
+        labelled = model.copy().setPredictionCol(f"cluster_{k}").transform(labelled)
+    labels = [f"cluster_{k}" for k, _, _ in fits]
+    sil = clustering.silhouettes(labelled.drop("features"), labels, sample=silhouette_sample, seed=seed)
+    out = []
+    for k, _, cost in fits:
+        value = sil[f"cluster_{k}"]
+        out.append((k, float(cost), None if value is None or math.isnan(value) else float(value)))
+    return out
 
 
 def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:
