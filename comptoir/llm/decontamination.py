@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm import words as W
+from comptoir.llm.rows import packed, unpacked
 
 WINDOW = 10
 #: Most distinct windows that travel with the scan as a set; about 5 MB.
@@ -56,6 +57,11 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                set_limit: int = SET_LIMIT) -> DataFrame:
     """``docs`` with ``n_words`` and ``leaks``: (start, length, window) of every test window in the text."""
+    return unpacked(_scanned(docs, benchmark, window, set_limit), "n_words", "leaks")
+
+
+def _scanned(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_limit: int = SET_LIMIT) -> DataFrame:
+    """(doc, n_words, leaks) for each row of ``docs``."""
     distinct = item_windows(benchmark, window).select("length", "window", "ticket").distinct()
     known = distinct.limit(set_limit + 1).collect()
     if len(known) > set_limit:
@@ -66,8 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     # The set is written as SQL text: a literal object for each of its members would take seconds to make.
     scan = F.expr("transform(array(doc_words), ws -> "
                   f"named_struct('n_words', cast(size(ws) as long), 'leaks', {leaks}))[0]")
-    return (docs.withColumn("doc_words", W.words(F.col("text"))).withColumn("found_leaks", scan)
-            .select(*[docs[c] for c in docs.columns], "found_leaks.n_words", "found_leaks.leaks"))
+    return (packed(docs).withColumn("doc_words", W.words(F.col("doc.text")))
+            .select("doc", scan.alias("found")).select("doc", "found.n_words", "found.leaks"))
 
 
 def _lookup(length: int, known: list) -> str:
@@ -90,18 +96,15 @@ def _join_leaks(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     Leaks depend on the text alone, so they are found once per distinct text
     and brought back by its digest.
     """
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    digest = lambda text: F.sha2(F.coalesce(text, F.lit("")), 256)
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]  # ``window`` values at most
     cut = lambda ws: F.concat(*[_described(ws, _starts(ws, n), n) for n in lengths])
-    found = (docs.select(digest.alias("text_digest"), "text").dropDuplicates(["text_digest"])
-             .select("text_digest", F.inline(W.with_value(W.words(F.col("text")), cut)))
-             .join(windows.select(F.col("window")).distinct(), "window")
-             .groupBy("text_digest").agg(F.sort_array(F.collect_list(
-                 F.struct("start", "length", "window"))).cast(_LEAKS).alias("leaks")))
-    return (docs.withColumn("own_digest", digest)
-            .join(found, F.col("own_digest") == F.col("text_digest"), "left")
-            .select(*[docs[c] for c in docs.columns],
-                    F.size(W.words(docs["text"])).cast("long").alias("n_words"),
+    found = (docs.select(digest(F.col("text")).alias("digest"), "text").dropDuplicates(["digest"])
+             .select("digest", F.inline(W.with_value(W.words(F.col("text")), cut)))
+             .join(windows.select("window").distinct(), "window")
+             .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "length", "window"))).alias("leaks")))
+    return (packed(docs).join(found, digest(F.col("doc.text")) == F.col("digest"), "left")
+            .select("doc", F.size(W.words(F.col("doc.text"))).cast("long").alias("n_words"),
                     F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks")))
 
 
@@ -117,16 +120,16 @@ def words_hit(leaks: Column) -> Column:
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without those that hold a test window."""
-    return find_leaks(docs, benchmark, **options).where(F.size("leaks") == 0).select(*docs.columns)
+    return unpacked(_scanned(docs, benchmark, **options).where(F.size("leaks") == 0))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` with the words of test windows cut out of the text, each with what stands before it."""
-    pieces = F.split("text", f"(?<={W.IN_WORD})(?={W.BETWEEN_WORDS})")  # what stands before a word, and the word
+    pieces = F.split("doc.text", f"(?<={W.IN_WORD})(?={W.BETWEEN_WORDS})")  # what stands before a word, and the word
     covered = lambda i: F.exists("leaks", lambda x: (i >= x["start"]) & (i < x["start"] + x["length"]))
     rest = F.array_join(F.filter(pieces, lambda _, i: ~covered(i)), "")
-    text = F.when(F.size("leaks") > 0, rest).otherwise(F.col("text"))
-    return find_leaks(docs, benchmark, **options).withColumn("text", text).select(*docs.columns)
+    text = F.when(F.size("leaks") > 0, rest).otherwise(F.col("doc.text"))
+    return unpacked(_scanned(docs, benchmark, **options).withColumn("doc", F.col("doc").withField("text", text)))
 
 
 def leaked_items(windows: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

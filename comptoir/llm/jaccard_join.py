@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.components import components
+from comptoir.llm.rows import packed, unpacked
 from comptoir.llm.shingles import mix, shingle_set
 from comptoir.session import materialize
 
@@ -236,4 +237,4 @@ def keep_first(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int] = S
     """``docs`` with one document of each group of near duplicates: that with the smallest id. Rows without an id stay."""
     later = (near_duplicates(docs, width, similar).where("doc_id <> component_id")
              .select(F.col("doc_id").alias("later_id")).distinct())
-    return docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    return unpacked(packed(docs).join(later, F.col("doc.doc_id") == F.col("later_id"), "left_anti"))

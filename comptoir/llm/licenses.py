@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,10 +110,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     frequency = {word.encode(): n for word, n in document_frequencies(docs).items()}
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, found = [], []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 words, places = split_words(text), defaultdict(list)
                 for k, word in enumerate(words):
                     if word in VOCABULARY:
@@ -120,7 +121,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 counts.append(len(words))
                 found.append([{"label": t.label, "start": start, "length": len(t.words), "share": share, "name": t.name}
                               for t in TEMPLATES for start, share in find_template(words, places, t, frequency)])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": counts, "found": found})
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(found, places_type)],
+                                             ["doc_id", "n_words", "found"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    place = {"label": pa.string(), "start": pa.int64(), "length": pa.int32(), "share": pa.float64(), "name": pa.bool_()}
+    places_type = pa.list_(pa.struct(list(place.items())))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         scan, "doc_id long, n_words long, found array<struct<label:string,start:long,length:int,share:double,name:boolean>>")

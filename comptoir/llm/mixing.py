@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.llm.rows import packed, unpacked
 from comptoir.llm.words import SPACED_WORD
 from comptoir.session import materialize
 
@@ -87,19 +88,22 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                     F.coalesce(F.col("edge") + nearer, F.lit(0)).alias("below")))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` with size, source_size, target and ``copies``: how often the mix takes the document."""
+def _drawn(docs: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+    """(doc, size, source_size, target, copies) for each row of ``docs``."""
     sizes = materialize(docs.select("source", word_count(F.col("text")).alias("size"),
                                     _ticket(F.col("doc_id")).alias("ticket")), "mix-sizes")
     plan = materialize(_thresholds(sizes, source_targets(sizes, weights, max_repeats)), "mix-plan")
-    plan = plan.select(F.col("source").alias("plan_source"), F.struct("source_size", "target", "rounds", "below").alias("plan"))
-    copies = F.col("plan.rounds") + (_ticket(F.col("doc_id")) < F.col("plan.below")).cast("long")
-    return (docs.join(plan, docs["source"].eqNullSafe(F.col("plan_source")))
-            .select(*[docs[c] for c in docs.columns], word_count(docs["text"]).alias("size"),
-                    "plan.source_size", "plan.target", copies.alias("copies")))
+    copies = F.col("rounds") + (_ticket(F.col("doc.doc_id")) < F.col("below")).cast("long")
+    return (packed(docs).join(plan, F.col("doc.source").eqNullSafe(F.col("source")))
+            .select("doc", word_count(F.col("doc.text")).alias("size"), "source_size", "target", copies.alias("copies")))
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``docs`` with size, source_size, target and ``copies``: how often the mix takes the document."""
+    return unpacked(_drawn(docs, weights, max_repeats), "size", "source_size", "target", "copies")
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each document as often as the mix takes it."""
-    taken = mix_sources(docs, weights, max_repeats).where(F.col("copies") > 0)
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select(*docs.columns)
+    taken = _drawn(docs, weights, max_repeats).where(F.col("copies") > 0)
+    return unpacked(taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))))
