@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +69,15 @@ VOCABULARY = frozenset(word for template in TEMPLATES for word in template.words
 
 def document_frequencies(docs: DataFrame) -> dict[str, int]:
     """In how many documents each template word occurs; the vocabulary bounds the result."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 found.update(VOCABULARY.intersection(split_words(text)))
-        yield pd.DataFrame({"word": [w.decode() for w in found], "documents": list(found.values())})
+        words = [word.decode() for word in found]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "documents"])
 
-    counted = docs.select("text").mapInPandas(count, "word string, documents long").groupBy("word").agg(F.sum("documents").alias("n"))
+    counted = docs.select("text").mapInArrow(count, "word string, documents long").groupBy("word").agg(F.sum("documents").alias("n"))
     return {row["word"]: row["n"] for row in counted.collect()}
 
 
