@@ -114,7 +114,7 @@ def _describe(width: int, similar: tuple[int, int]):
                     yield _rows(*([x[0] for x in named], _DOCUMENT), *zip(*[x[1:] for x in named]))
                 owner = np.concatenate(owners)
                 key, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-                yield _rows(key, _SUBSET, owner[first], owner[first])
+                yield _rows(key, _SUBSET, owner[first], np.zeros(len(key)))
                 links = np.column_stack([owner, owner[first][which]])
                 links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
                 yield _rows(mix(links[:, 0].astype(np.uint64)), _LINK, links[:, 0], links[:, 1])
