@@ -1,6 +1,6 @@
 """Command line: run one job over a source folder and write or show its result.
 
-    python -m comptoir JOB SOURCE_DIR [--out PATH] [--show N] [--master local[*]]
+    python -m comptoir JOB SOURCE_DIR [--warehouse DIR] [--out PATH] [--show N] [--master local[*]]
 
 JOB is one of the names listed by ``python -m comptoir --list``.
 """
@@ -35,6 +35,8 @@ JOBS = {
         "check_primary_keys", "check_foreign_keys", "check_column_limits", "order_version_conflicts",
         "late_order_counts", "check_customer_emails"]},
     "build_warehouse": warehouse.build_warehouse,
+    "first_refresh": warehouse.first_refresh,
+    "refresh_warehouse": warehouse.refresh_warehouse,
     **{name: getattr(orders, name) for name in [
         "stream_order_facts", "stream_daily_revenue", "stream_customer_rfm", "stream_audit_counts"]},
 }
@@ -45,6 +47,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--warehouse", help="folder of the stored warehouse, for the jobs that load or refresh it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -54,13 +57,16 @@ def main(argv=None) -> int:
         return 0
     if args.job not in JOBS or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing SOURCE_DIR")
+    if args.job == "refresh_warehouse" and not args.warehouse:
+        parser.error("refresh_warehouse needs --warehouse")
     if args.master:
         from comptoir.session import local_session
         spark = local_session(cores=args.master.removeprefix("local[").rstrip("]"))
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.getOrCreate()
-    result = JOBS[args.job](spark, args.source_dir)
+    loads = args.job in ("build_warehouse", "first_refresh", "refresh_warehouse")
+    result = JOBS[args.job](spark, args.source_dir, *([args.warehouse] if loads else []))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -43,6 +43,12 @@ def _priced(joined: DataFrame, null_policy: str, keep: list[str]) -> DataFrame:
     )
 
 
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """Date and status keys of the orders with their customers, for reports that need no price."""
+    return orders.select("order_id", dates.date_key(F.col("order_date")).alias("date_key"), "customer_id",
+                         status_key(F.col("status")).alias("status_key"))
+
+
 def order_amounts(orders: DataFrame, products: DataFrame, null_policy: str = "per_operand") -> DataFrame:
     """Priced orders keyed by natural ids: the fact measures without any surrogate key.
 

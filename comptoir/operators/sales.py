@@ -127,16 +127,14 @@ def favourite_category(amounts: DataFrame, dim_product: DataFrame, dim_customer:
                        F.col("b.spend").cast(TOTAL_MONEY).alias("net_amount"))
 
 
-def approx_buyers_by_month(amounts: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
-                           rsd: float = 0.005) -> DataFrame:
-    """Exact confirmed orders and HyperLogLog++ distinct buyers per month.
-
-    ``rsd`` is the relative standard deviation of the sketch; 0.005 keeps a
-    month's estimate within 2 % with high probability at a fixed ~48 KB of
-    state per month, whatever the number of orders. Orders count only when
-    their customer is in the dimension (a semi-join on the customer ids).
+def approx_buyers_by_month(orders: DataFrame, dim_date: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exact confirmed orders and approximate distinct buyers per month.
+
+    Buyers are counted by HyperLogLog sketches of fixed size, with an error of
+    about 0.3 %. Orders count only when their customer is registered (a
+    semi-join on the customer ids).
     """
-    known = confirmed_facts(amounts).join(dim_customer.select("customer_id"), "customer_id", "left_semi")
+    known = confirmed_facts(orders).join(customers.select("customer_id"), "customer_id", "left_semi")
     per_day = (known.groupBy("date_key")
                .agg(F.count(F.lit(1)).alias("orders"),
                     F.hll_sketch_agg("customer_id", 17).alias("sketch")))

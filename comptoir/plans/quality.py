@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators import constraints, quality, segments, versions
+from comptoir.operators.clustering import TooFewPointsError
 from comptoir.operators.quality import (DIM_CUSTOMER_CONTRACT, DIM_PRODUCT_CONTRACT, FACT_ORDERS_CONTRACT,
                                         RFM_SEGMENTS_CONTRACT)
 from comptoir.plans.star import build_star
@@ -25,7 +26,10 @@ def audit_tables(spark: SparkSession, source_dir: str, rfm_segments: DataFrame |
     star = build_star(spark, source_dir)
     if rfm_segments is None:
         from comptoir.plans.segmentation import segment_customers
-        rfm_segments = segment_customers(star.rfm_features())
+        try:
+            rfm_segments = segment_customers(star.rfm_features())
+        except TooFewPointsError:  # too few different customers for four segments: none are published
+            rfm_segments = _rule_segments(star).limit(0)
     return {
         "dim_customer": (star.dim_customer, DIM_CUSTOMER_CONTRACT),
         "dim_product": (star.dim_product, DIM_PRODUCT_CONTRACT),

@@ -38,7 +38,7 @@ def weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per month and status key, unknown statuses grouped under NULL."""
-    return sales.status_mix_by_month(build_star(spark, source_dir).order_amounts)
+    return sales.status_mix_by_month(build_star(spark, source_dir).dated_orders)
 
 
 def top_products_by_margin(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -67,7 +67,7 @@ def favourite_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact confirmed orders and approximate distinct buyers per month."""
     star = build_star(spark, source_dir)
-    return sales.approx_buyers_by_month(star.order_amounts, star.dim_date, star.dim_customer)
+    return sales.approx_buyers_by_month(star.dated_orders, star.dim_date, star.sources.customers)
 
 
 def customers_by_spend(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

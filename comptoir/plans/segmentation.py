@@ -7,9 +7,9 @@ lineage and an executor lost mid-sweep never re-runs the order facts.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,37 +71,23 @@ def rfm_segmentation(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def sweep(points: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10,
-          silhouette_sample: int = 10_000, parallel_k: int = 4) -> list[tuple[int, float, float | None]]:
-    """(k, inertia, silhouette) for each feasible k.
-
-    The fits for different k run at once from driver threads, each as
-    ordinary Spark jobs. The silhouettes of all k share one pass over the
-    point distances; they score a seeded sample of ``silhouette_sample``
-    customers against all of them: exact while the customers fit in the
-    sample, an O(sample · n) estimate beyond. A k needing more distinct
-    points than exist is skipped.
+          parallel_k: int = 4) -> list[tuple[int, float, float]]:
+    """(k, inertia, silhouette) for each feasible k: there must be k distinct points.
+
+    The silhouette is the mean over all customers, by squared Euclidean
+    distance, which takes time in proportion to the customers. The fits for
+    different k run at once from driver threads, each as ordinary Spark jobs.
     """
-    distinct = points.select(*Z_COLS).distinct().limit(max(ks) + 1).count()
-    feasible = [k for k in ks if distinct > k]
-    if not feasible:
-        return []
+    distinct = points.select(*Z_COLS).distinct().limit(max(ks)).count()
+    vectors = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(points)
 
     def fit(k):
         model, cost = clustering.kmeans_fit(points, k, seed=seed, n_init=n_init)
-        return k, model, cost
+        score = ClusteringEvaluator(predictionCol="cluster").evaluate(model.transform(vectors))
+        return k, float(cost), float(score)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_k)) as pool:
-        fits = sorted(pool.map(fit, feasible), key=lambda t: t[0])
-    labelled = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(points)
-    for k, model, _ in fits:
-        labelled = model.copy().setPredictionCol(f"cluster_{k}").transform(labelled)
-    labels = [f"cluster_{k}" for k, _, _ in fits]
-    sil = clustering.silhouettes(labelled.drop("features"), labels, sample=silhouette_sample, seed=seed)
-    out = []
-    for k, _, cost in fits:
-        value = sil[f"cluster_{k}"]
-        out.append((k, float(cost), None if value is None or math.isnan(value) else float(value)))
-    return out
+        return sorted(pool.map(fit, [k for k in ks if k <= distinct]))
 
 
 def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:
@@ -114,6 +100,5 @@ def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame
 def best_k(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:
     """The k with the highest silhouette (smallest k on a tie); segmentation still uses four."""
     sweep_df = k_sweep(spark, source_dir, n_init=n_init)
-    return (sweep_df.filter(F.col("silhouette").isNotNull())
-            .orderBy(F.col("silhouette").desc(), F.col("k")).limit(1)
+    return (sweep_df.orderBy(F.col("silhouette").desc(), F.col("k")).limit(1)
             .select("k", "silhouette", "inertia"))

@@ -47,6 +47,10 @@ class Star:
     def order_versions(self) -> DataFrame:
         return versions.first_versions(self.sources.order_lines)
 
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        return facts.dated_orders(self.order_versions)
+
     @cached_property
     def order_amounts(self) -> DataFrame:
         return facts.order_amounts(self.order_versions, self.sources.products, self.null_policy)

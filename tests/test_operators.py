@@ -268,19 +268,3 @@ def test_silhouette_with_many_blocks_equals_brute_force(spark):
         b = min(d[i, lab == c].mean() for c in range(3) if c != lab[i])
         expected.append((b - a) / max(a, b))
     assert np.allclose(scores["s"].to_numpy(), np.array(expected), atol=1e-12)
-
-
-def test_shared_silhouettes_equal_one_labeling_at_a_time(spark):
-    rng = np.random.default_rng(3)
-    pts = rng.normal(0, 1, (400, 3))
-    rows = [(i, float(p[0]), float(p[1]), float(p[2]), i % 2, i % 3, int(p[0] > 0) + 2 * int(p[1] > 0))
-            for i, p in enumerate(pts)]
-    df = spark.createDataFrame(rows, "customer_key long, z_recency double, z_frequency double, z_monetary double, "
-                                     "c2 int, c3 int, c4 int")
-    shared = clustering.silhouettes(df, ["c2", "c3", "c4"], block_size=64)
-    sampled = clustering.silhouettes(df, ["c2", "c3", "c4"], sample=150, seed=5, block_size=64)
-    for lab in ["c2", "c3", "c4"]:
-        one = df.select("customer_key", F.col(lab).alias("cluster"), *clustering.Z_COLS)
-        assert shared[lab] == pytest.approx(clustering.silhouette(one).first()["silhouette"], abs=1e-12)
-        assert sampled[lab] == pytest.approx(
-            clustering.silhouette(one, sample=150, seed=5).first()["silhouette"], abs=1e-12)

@@ -1,6 +1,6 @@
 import pytest
 
-from comptoir.plans import quality, quality_sql
+from comptoir.plans import quality, quality_sql, segments
 from tests.oracle import assert_same
 
 CASES = [
@@ -46,3 +46,18 @@ def test_data_quality_audit_counts_and_side_tables(spark, sf001, tmp_path):
     assert all(r["count"] <= 5 for r in firsts)
     written = spark.read.parquet(f"{out}/failures_fact_orders").count()
     assert written == got["fact_orders"][1]
+
+
+def test_audit_of_a_shop_without_orders(spark, sf001, tmp_path):
+    for name in ("products", "customers", "order_lines"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name == "order_lines" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = {r["table_name"]: r for r in quality.data_quality_audit(spark, str(tmp_path)).collect()}
+    assert len(found) == 4 and found["dim_customer"]["total"] == 150
+    assert found["fact_orders"]["total"] == found["rfm_segments"]["total"] == 0
+
+
+def test_segment_report_is_written_as_text(spark, sf001, tmp_path):
+    lines = segments.segment_report(spark, sf001, output_dir=str(tmp_path)).orderBy("line_no").collect()
+    part, = (tmp_path / "segment_report.txt").glob("part-*")
+    assert part.read_text(encoding="utf-8").splitlines() == [r["line"] for r in lines]

@@ -57,4 +57,23 @@ def test_k_sweep_and_best_k(spark, sf001):
     assert [r["k"] for r in sweep] == list(range(2, 9))
     assert all(r["inertia"] >= 0 and -1 <= r["silhouette"] <= 1 for r in sweep)
     best = segmentation.best_k(spark, sf001, n_init=2).first()
-    assert 2 <= best["k"] <= 8
+    assert best["silhouette"] == pytest.approx(max(r["silhouette"] for r in sweep))
+
+
+def test_sweep_matches_brute_force_on_separate_groups(spark):
+    """Made-up points in three tight groups: inertia, silhouette and every k up to the distinct points."""
+    centres = [(0.0, 0.0, 0.0), (9.0, 0.0, 0.0), (0.0, 9.0, 3.0)]
+    pts = np.array([[x + 0.1 * (j % 2) for x in c] for c in centres for j in range(10)])
+    frame = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)],
+                                  "customer_key long, " + ", ".join(f"{c} double" for c in Z_COLS))
+    found = {k: (cost, score) for k, cost, score in segmentation.sweep(frame, n_init=3)}
+    assert sorted(found) == [2, 3, 4, 5, 6]
+    group = np.repeat([0, 1, 2], 10)
+    dist = ((pts[:, None] - pts[None]) ** 2).sum(axis=2)
+    scores = []
+    for i in range(len(pts)):
+        means = [dist[i, group == g].sum() / (10 - (g == group[i])) for g in range(3)]
+        a, b = means[group[i]], min(m for g, m in enumerate(means) if g != group[i])
+        scores.append((b - a) / max(a, b))
+    inertia = sum(((pts[group == g] - pts[group == g].mean(axis=0)) ** 2).sum() for g in range(3))
+    assert found[3] == (pytest.approx(inertia), pytest.approx(np.mean(scores), abs=1e-6))
