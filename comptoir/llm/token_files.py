@@ -15,6 +15,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ class WordEncoder:
     """
 
     _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-    _HELD = 400_000  # words kept, about 100 MB
+    _HELD = 1_000_000  # words kept, about 250 MB
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
@@ -69,6 +70,12 @@ class WordEncoder:
         return [b"".join(map(self._known.__getitem__, some)) for some in pieces]
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words known from earlier tasks stay known."""
+    return WordEncoder(vocabulary)
+
+
 class TokenFileWriter:
     """Writes one file; add documents in their order, then close."""
 
@@ -158,7 +165,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
         vocabulary = spark.sparkContext.broadcast(file.read())  # a vocabulary does not grow with the corpus
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = WordEncoder(vocabulary.value), 0
+        encoder, written = _encoder(vocabulary.value), 0
         target, root = fs.FileSystem.from_uri(folder)
         target.create_dir(root, recursive=True)
         shard = TaskContext.get().partitionId()
