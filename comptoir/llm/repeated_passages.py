@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -209,15 +210,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .groupBy(F.col("doc_id").alias("owner"))
              .agg(F.collect_list(F.struct("key", "start", "strings", "alone")).alias("stretches")))
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, chosen in zip(batch["doc_id"], batch["text"], batch["stretches"]):
-                data = _bytes(text)
-                yield pd.DataFrame([(s["key"], doc_id, s["start"], s["alone"], data[s["start"]:s["start"] + s["strings"] + length - 1])
-                                    for s in chosen], columns=["key", "doc_id", "start", "alone", "text"])
+            for low in range(0, batch.num_rows, 200):
+                some = batch.slice(low, 200)
+                chosen = some["stretches"].flatten()
+                doc = np.repeat(np.arange(some.num_rows), some["stretches"].value_lengths().to_numpy())
+                data = [_bytes(text) for text in some["text"].to_pylist()]
+                start = chosen.field("start").to_numpy()
+                end = start + chosen.field("strings").to_numpy() + length - 1
+                cuts = [data[d][i:j] for d, i, j in zip(doc.tolist(), start.tolist(), end.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [chosen.field("key"), some["doc_id"].take(pa.array(doc)), chosen.field("start"), chosen.field("alone"),
+                     pa.array(cuts, pa.binary())], ["key", "doc_id", "start", "alone", "text"])
 
     return (texts.join(found, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "stretches")
-            .mapInPandas(fetch, "key long, doc_id long, start int, alone boolean, text binary")
+            .mapInArrow(fetch, "key long, doc_id long, start int, alone boolean, text binary")
             .repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInPandas(_repeats(length), "doc_id long, low long, high long"))
 
