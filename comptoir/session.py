@@ -15,8 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Answer MIN/MAX/COUNT over stored tables (the refresh's key maxima) from Parquet footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
