@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from comptoir.llm.components import components
 from comptoir.llm.rows import packed, unpacked
 from comptoir.llm.shingles import mix, shingle_set
+from comptoir.llm.small_texts import compressed, restored
 from comptoir.session import materialize
 
 WIDTH = 5
@@ -216,10 +217,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text, width).view(np.int64) for text in batch.pop("text")]
+            sets = [shingle_set(restored(text), width).view(np.int64) for text in batch.pop("text")]
             yield batch.assign(shingles=sets)
 
-    sets = (texts.join(members, F.col("doc_id") == F.col("node"))
+    sets = (compressed(texts).join(members, F.col("doc_id") == F.col("node"))
             .select("doc_id", "component", "blocks", "text")
             .mapInPandas(shingled, "doc_id long, component long, blocks long, shingles array<long>"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.shingles import mix
+from comptoir.llm.small_texts import compressed, restored
 from comptoir.session import materialize
 
 LENGTH = 100
@@ -216,7 +217,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 some = batch.slice(low, 200)
                 chosen = some["stretches"].flatten()
                 doc = np.repeat(np.arange(some.num_rows), some["stretches"].value_lengths().to_numpy())
-                data = [_bytes(text) for text in some["text"].to_pylist()]
+                data = [restored(text) for text in some["text"].to_pylist()]
                 start = chosen.field("start").to_numpy()
                 end = start + chosen.field("strings").to_numpy() + length - 1
                 cuts = [data[d][i:j] for d, i, j in zip(doc.tolist(), start.tolist(), end.tolist())]
@@ -224,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     [chosen.field("key"), some["doc_id"].take(pa.array(doc)), chosen.field("start"), chosen.field("alone"),
                      pa.array(cuts, pa.binary())], ["key", "doc_id", "start", "alone", "text"])
 
-    return (texts.join(found, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "stretches")
+    return (compressed(texts).join(found, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "stretches")
             .mapInArrow(fetch, "key long, doc_id long, start int, alone boolean, text binary")
             .repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInPandas(_repeats(length), "doc_id long, low long, high long"))
@@ -239,7 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, found in batch.itertuples(index=False):
-                data, merged, kept, at = _bytes(text), [], [], 0
+                data, merged, kept, at = restored(text), [], [], 0
                 for span in found if found is not None else ():
                     if merged and span["low"] <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], span["high"])
@@ -252,6 +253,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((doc_id, len(data), b"".join(kept), [{"low": a, "high": b} for a, b in merged]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "kept", "removed"]).astype({"doc_id": "Int64"})
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, F.col("doc_id") == F.col("owner"), "left")
+    texts = compressed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return (texts.join(spans, F.col("doc_id") == F.col("owner"), "left")
             .select("doc_id", "text", "spans")
             .mapInPandas(take_out, "doc_id long, n_bytes long, kept binary, removed array<struct<low:long,high:long>>"))

@@ -14,13 +14,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of ``width`` consecutive words, with A-Z in lower case.
+def shingle_set(text: str | bytes | None, width: int) -> np.ndarray:
+    """Sorted distinct hashes of ``width`` consecutive words of a text or its UTF-8 bytes, with A-Z in lower case.
 
     Words stand between ASCII white space. A text of fewer words is one
     shingle; a text without words, or a null, has none.
     """
-    words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
+    data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "replace")
+    words = data.translate(_LOWER).split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     width = min(width, len(hashes))
     if width == 0:
