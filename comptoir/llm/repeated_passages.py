@@ -4,7 +4,8 @@
    inside it, which depends on its content alone. Consecutive strings of one
    anchor make up a short stretch. Only stretches whose anchor occurs again can
    repeat anything; the rest of the corpus goes no further.
-2. Shards. The stretches of an anchor meet in one task. Equal ones are settled
+2. Shards. A stretch that its task has seen in an earlier place is a repeat at
+   once; the others of an anchor meet in one task. Equal ones are settled
    at once; the others are joined into shards, whose suffixes are sorted by
    Larsson-Sadakane refinement: sort by the first bytes, then re-sort only the
    groups still tied by the rank of what follows. It ends at ``length`` bytes,
@@ -30,6 +31,7 @@ from comptoir.session import materialize
 LENGTH = 100
 _GRAM = 24           # bytes of an anchor
 _SHARD = 1 << 20     # bytes in one suffix array
+_SEEN = 200_000      # stretches that a task remembers
 
 
 def _eight(data: np.ndarray) -> np.ndarray:
@@ -147,7 +149,11 @@ def _repeats(length: int):
         shards, held_key, first, waiting = _Shards(length), None, set(), None
         last = None
         for batch in batches:
-            for key, doc_id, start, alone, text in zip(*(batch[c] for c in ("key", "doc_id", "start", "alone", "text"))):
+            columns = (batch[c] for c in ("key", "doc_id", "start", "alone", "high", "text"))
+            for key, doc_id, start, alone, high, text in zip(*columns):
+                if text is None:  # found before
+                    shards.found.append((doc_id, start, high))
+                    continue
                 if (key, doc_id, start) == last:
                     continue  # a row that repeats another
                 last = (key, doc_id, start)
@@ -176,6 +182,23 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def _joined(doc_id: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges of documents, with those that overlap or touch made one."""
+    order = np.lexsort([low, doc_id])
+    doc_id, low, high = doc_id[order], low[order], high[order]
+    # Stretches of one document don't contain each other, so their ends are in order too.
+    first = np.ones(len(low), bool)
+    first[1:] = (doc_id[1:] != doc_id[:-1]) | (low[1:] > high[:-1])
+    return doc_id[first], low[first], high[np.roll(first, -1)]
+
+
+def _stretch_rows(key, doc_id, start, alone, high, text) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(start, pa.int32()), pa.array(alone, pa.bool_()),
+         pa.array(np.asarray(high, dtype=np.int32)), pa.array(text, pa.binary())],
+        ["key", "doc_id", "start", "alone", "high", "text"])
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, low, high): byte ranges covered by strings of ``length`` bytes that start earlier in the corpus.
 
@@ -212,21 +235,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .agg(F.collect_list(F.struct("key", "start", "strings", "alone")).alias("stretches")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}  # texts of stretches with their places
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
                 some = batch.slice(low, 200)
                 chosen = some["stretches"].flatten()
                 doc = np.repeat(np.arange(some.num_rows), some["stretches"].value_lengths().to_numpy())
                 data = [restored(text) for text in some["text"].to_pylist()]
-                start = chosen.field("start").to_numpy()
+                key, start, alone = (chosen.field(name).to_numpy(zero_copy_only=False) for name in ("key", "start", "alone"))
                 end = start + chosen.field("strings").to_numpy() + length - 1
+                doc_id = some["doc_id"].to_numpy()[doc]
                 cuts = [data[d][i:j] for d, i, j in zip(doc.tolist(), start.tolist(), end.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [chosen.field("key"), some["doc_id"].take(pa.array(doc)), chosen.field("start"), chosen.field("alone"),
-                     pa.array(cuts, pa.binary())], ["key", "doc_id", "start", "alone", "text"])
+                known = np.array([seen.setdefault(cut, place) < place
+                                  for cut, place in zip(cuts, zip(doc_id.tolist(), start.tolist()))], dtype=bool)
+                if len(seen) > _SEEN:
+                    seen.clear()
+                new = np.flatnonzero(~known)
+                yield _stretch_rows(key[new], doc_id[new], start[new], alone[new], np.zeros(len(new)), [cuts[i] for i in new])
+                done = _joined(doc_id[known], start[known], end[known])
+                yield _stretch_rows(done[0], done[0], done[1], np.zeros(len(done[0]), bool), done[2], [None] * len(done[0]))
 
     return (compressed(texts).join(found, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "stretches")
-            .mapInArrow(fetch, "key long, doc_id long, start int, alone boolean, text binary")
+            .mapInArrow(fetch, "key long, doc_id long, start int, alone boolean, high int, text binary")
             .repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInPandas(_repeats(length), "doc_id long, low long, high long"))
 
