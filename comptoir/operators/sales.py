@@ -14,7 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.functions import money
+from comptoir.functions.customers import sales_region
+from comptoir.functions.money import price_tier
+from comptoir.functions.orders import status_key
+from comptoir.operators import facts
 from comptoir.operators.rfm import CONFIRMED_KEY, confirmed_facts
+from comptoir.session import materialize
 from comptoir.sources.schemas import TOTAL_MONEY
 
 
@@ -52,43 +58,97 @@ def weekday_sales(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
             .select("iso_weekday", "is_weekend", "orders", "net_amount"))
 
 
-def product_totals(amounts: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Confirmed orders summed per product, with the product's key (products in the dimension only)."""
-    per_id = (amounts
-              .filter((F.col("status_key") == CONFIRMED_KEY) & F.col("product_id").isNotNull())
-              .groupBy("product_id")
-              .agg(F.count(F.lit(1)).alias("orders"), _units().alias("units"),
-                   _money_sum("net_amount").alias("net_amount"), _money_sum("margin").alias("margin")))
-    return per_id.join(dim_product.select("product_id", "product_key"), "product_id").drop("product_id")
+def product_amounts(orders: DataFrame, dim_product: DataFrame, *attributes: str) -> DataFrame:
+    """Confirmed orders with the key and ``attributes`` of their product, summed over equal orders.
 
+    An order's amounts depend on its product, quantity and discount alone. Equal
+    orders are counted before the join, so a hot product meets its price in a
+    few rows, and each amount is still rounded once per order.
+    """
+    equal = (orders.filter((status_key(F.col("status")) == CONFIRMED_KEY) & F.col("product_id").isNotNull())
+             .groupBy("product_id", "quantity", "discount_pct").agg(F.count(F.lit(1)).alias("orders")))
+    net, margin = money.order_amounts(F.col("quantity"), F.col("price"), F.col("discount_pct"), F.col("unit_cost"))
+    times = F.col("orders").cast("decimal(18,0)")
+    columns = dict.fromkeys(["product_id", "product_key", "price", "unit_cost", *attributes])
+    return equal.join(dim_product.select(*columns), "product_id").select(
+        *columns, "orders", (F.coalesce("quantity", F.lit(0)) * F.col("orders")).alias("units"),
+        (net * times).alias("net_amount"), (margin * times).alias("margin"))
+
+
+def _totals():
+    return [F.sum("orders").cast("long").alias("orders"), F.sum("units").cast("long").alias("units"),
+            _money_sum("net_amount").alias("net_amount"), _money_sum("margin").alias("margin")]
 
-def revenue_by_price_tier(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
+
+def revenue_by_price_tier(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Confirmed net revenue and margin per (price tier, category as stored)."""
-    per_product = product_totals(fact_orders, dim_product).join(
-        dim_product.select("product_key", "price_tier", "category"), "product_key")
-    return (per_product.groupBy("price_tier", "category")
-            .agg(F.sum("orders").cast("long").alias("orders"),
-                 _money_sum("net_amount").alias("net_amount"), _money_sum("margin").alias("margin")))
+    return (product_amounts(orders, dim_product, "price_tier", "category")
+            .groupBy("price_tier", "category").agg(*_totals()).drop("units"))
 
 
-def top_products_by_margin(fact_orders: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
+def top_products_by_margin(orders: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest confirmed margin (ties: smallest product_key)."""
-    per_product = product_totals(fact_orders, dim_product)
+    per_product = product_amounts(orders, dim_product, "name").groupBy("product_key", "product_id", "name").agg(*_totals())
     # Distributed top-n: each task keeps its n best, then the n best of those.
     top = per_product.orderBy(F.col("margin").desc(), F.col("product_key")).limit(n)
     ranked = top.withColumn("margin_rank", F.row_number().over(
         Window.orderBy(F.col("margin").desc(), F.col("product_key"))).cast("int"))
-    return (ranked.join(dim_product.select("product_key", "product_id", "name"), "product_key")
-            .select("margin_rank", "product_key", "product_id", "name", "units", "net_amount", "margin"))
+    return ranked.select("margin_rank", "product_key", "product_id", "name", "units", "net_amount", "margin")
 
 
-def loss_making_products(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
+def loss_making_products(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Products whose confirmed orders lose money in total."""
-    losers = product_totals(fact_orders, dim_product).filter(F.col("margin") < 0)
-    return (losers.join(dim_product.select("product_key", "product_id", "price", "unit_cost"), "product_key")
+    return (product_amounts(orders, dim_product)
+            .groupBy("product_key", "product_id", "price", "unit_cost").agg(*_totals()).filter(F.col("margin") < 0)
             .select("product_key", "product_id", "price", "unit_cost", "orders", "net_amount", "margin"))
 
 
+def dashboard(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Confirmed orders, buyers, units, revenue and margin by month, sales region and price tier, with every subtotal.
+
+    A dimension that a row sums over is NULL and its flag (``all_months``,
+    ``all_regions``, ``all_tiers``) true, so that totals differ from missing
+    values. Orders are first summed per month, tier and customer: only these
+    rows are repeated for the subtotals, where buyers are counted exactly.
+    """
+    priced = facts.order_amounts(orders, products.select("product_id", "price", "unit_cost"))
+    tiers = products.select("product_id", price_tier(F.col("price")).alias("price_tier"))
+    per_buyer = (priced.filter(F.col("status_key") == CONFIRMED_KEY).join(tiers, "product_id", "left")
+                 .groupBy((F.col("date_key") / 100).cast("int").alias("order_month"), "price_tier", "customer_id")
+                 .agg(F.count(F.lit(1)).alias("orders"), _units().alias("units"),
+                      F.sum("net_amount").alias("net_amount"), F.sum("margin").alias("margin")))
+    regions = customers.select("customer_id", F.col("customer_id").alias("buyer"), sales_region(F.col("city")).alias("sales_region"))
+    flags = {"all_months": "order_month", "all_regions": "sales_region", "all_tiers": "price_tier"}
+    orders_to_margin = _totals()
+    return (per_buyer.join(regions, "customer_id", "left").cube(*flags.values())
+            .agg(*[(F.grouping(dimension) == 1).alias(flag) for flag, dimension in flags.items()],
+                 orders_to_margin[0], F.count_distinct("buyer").alias("buyers"), *orders_to_margin[1:]))
+
+
+def category_pairs(orders: DataFrame, categories: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pairs of categories bought by the same customers, with support and lift.
+
+    ``categories`` has product_id and category, one spelling for each category.
+    Customers are counted by the set of categories that they buy, and pairs are
+    formed within these sets, which are as short as the list of categories.
+    """
+    bought = (orders.filter((status_key(F.col("status")) == CONFIRMED_KEY) & F.col("customer_id").isNotNull())
+              .select("customer_id", "product_id").distinct().join(categories, "product_id")
+              .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    baskets = materialize(bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("category")).alias("basket"))
+                          .groupBy("basket").agg(F.count(F.lit(1)).alias("customers")), "baskets")
+    buyers = baskets.select(F.explode("basket").alias("category"), "customers").groupBy("category").agg(
+        F.sum("customers").alias("buyers"))
+    total = F.lit(baskets.agg(F.sum("customers")).first()[0]).cast("double")
+    first = baskets.select("basket", F.explode("basket").alias("category_a"), "customers")
+    pairs = (first.select("category_a", F.explode("basket").alias("category_b"), "customers").where("category_a < category_b")
+             .groupBy("category_a", "category_b").agg(F.sum("customers").alias("customers")))
+    a, b = (buyers.select(F.col("category").alias(f"category_{x}"), F.col("buyers").alias(f"buyers_{x}")) for x in "ab")
+    return pairs.join(a, "category_a").join(b, "category_b").select(
+        "category_a", "category_b", "customers", (F.col("customers") / total).alias("support"),
+        (F.col("customers") * total / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift"))
+
+
 def status_mix_by_month(fact_orders: DataFrame) -> DataFrame:
     """Facts per (yyyymm, status_key); NULL status groups unknown and variant codes."""
     month = (F.col("date_key") / 100).cast("int")
@@ -103,22 +163,22 @@ def average_basket(rfm: DataFrame) -> DataFrame:
                     (F.col("monetary").cast("double") / F.col("frequency")).alias("avg_basket")))
 
 
-def favourite_category(amounts: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def favourite_category(orders: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each buying customer's category with the largest confirmed spend.
 
     Ties go to more facts, then to the category first in code-point order,
     NULL last. The pick is a min-of-struct aggregation, so no customer's
-    categories are gathered into a list.
+    categories are gathered into a list. Equal orders of a customer are
+    counted before the price join.
     """
-    pairs = (amounts
-             .filter((F.col("status_key") == CONFIRMED_KEY) & F.col("customer_id").isNotNull()
-                     & F.col("product_id").isNotNull())
-             .groupBy("customer_id", "product_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("spend")))
-    per_cat = (pairs.join(dim_product.select("product_id", "category"), "product_id")
-               .join(dim_customer.select("customer_id", "customer_key"), "customer_id")
-               .groupBy("customer_key", "category")
-               .agg(F.sum("n").alias("n"), _money_sum("spend").alias("spend")))
+    equal = (orders.filter((status_key(F.col("status")) == CONFIRMED_KEY) & F.col("customer_id").isNotNull()
+                           & F.col("product_id").isNotNull())
+             .groupBy("customer_id", "product_id", "quantity", "discount_pct").agg(F.count(F.lit(1)).alias("n")))
+    net, _ = money.order_amounts(F.col("quantity"), F.col("price"), F.col("discount_pct"), F.col("unit_cost"))
+    per_cat = (equal.join(dim_product.select("product_id", "category", "price", "unit_cost"), "product_id")
+               .groupBy("customer_id", "category")
+               .agg(F.sum("n").alias("n"), _money_sum(net * F.col("n").cast("decimal(18,0)")).alias("spend"))
+               .join(dim_customer.select("customer_id", "customer_key"), "customer_id"))
     best = per_cat.groupBy("customer_key").agg(F.min(F.struct(
         (-F.col("spend")).alias("neg_spend"), (-F.col("n")).alias("neg_n"),
         F.col("category").isNull().alias("cat_null"), F.col("category").alias("category"),
@@ -160,7 +220,8 @@ def cohort_retention(amounts: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
     Confirmed orders are first reduced to distinct (customer, month) pairs
     (map-side partial aggregation), then joined to the customer dimension
-    for the cohort; only months at or after the signup month count.
+    for the cohort. Every month from the signup month to the last one with
+    orders has a row, also when nobody bought.
     """
     month_index = F.year("order_date") * 12 + F.month("order_date")
     active = (confirmed_facts(amounts).filter(F.col("customer_id").isNotNull())
@@ -169,11 +230,14 @@ def cohort_retention(amounts: DataFrame, dim_customer: DataFrame) -> DataFrame:
         "customer_id",
         (F.year("signup_date") * 100 + F.month("signup_date")).cast("int").alias("cohort_month"),
         (F.year("signup_date") * 12 + F.month("signup_date")).alias("c"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    last = active.agg(F.max("m").alias("last"))
+    months = (cohorts.groupBy("cohort_month", "c").agg(F.count(F.lit(1)).alias("customers"))
+              .join(F.broadcast(last), F.col("c") <= F.col("last"))  # one row
+              .select("cohort_month", "customers", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("c"))).alias("months_since")))
     per = (active.join(cohorts, "customer_id")
-           .withColumn("months_since", (F.col("m") - F.col("c")).cast("int"))
-           .filter(F.col("months_since") >= 0)
+           .withColumn("months_since", F.col("m") - F.col("c"))
            .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active")))
-    return (per.join(sizes, "cohort_month")
-            .select("cohort_month", "months_since", "customers", "active",
-                    (F.col("active") / F.col("customers")).alias("retention")))
+    active_or_none = F.coalesce("active", F.lit(0).cast("long"))
+    return (months.join(per, ["cohort_month", "months_since"], "left")
+            .select("cohort_month", "months_since", "customers", active_or_none.alias("active"),
+                    (active_or_none / F.col("customers")).alias("retention")))

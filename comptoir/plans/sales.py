@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from comptoir.operators import rfm as rfm_ops
 from comptoir.operators import sales
 from comptoir.operators.dimensions import DEFAULT_AS_OF
 from comptoir.plans.star import build_star
-from comptoir.session import materialize
+from comptoir.session import materialize, scratch_path
+from comptoir.sources.io import write_table
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,7 +25,7 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_price_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed net revenue and margin by price tier and product category."""
     star = build_star(spark, source_dir)
-    return sales.revenue_by_price_tier(star.order_amounts, star.dim_product)
+    return sales.revenue_by_price_tier(star.order_versions, star.dim_product)
 
 
 def revenue_by_region_and_tenure(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -44,13 +48,13 @@ def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_products_by_margin(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The products with the highest total margin on confirmed orders."""
     star = build_star(spark, source_dir)
-    return sales.top_products_by_margin(star.order_amounts, star.dim_product, n)
+    return sales.top_products_by_margin(star.order_versions, star.dim_product, n)
 
 
 def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose confirmed orders lose money in total."""
     star = build_star(spark, source_dir)
-    return sales.loss_making_products(star.order_amounts, star.dim_product)
+    return sales.loss_making_products(star.order_versions, star.dim_product)
 
 
 def average_basket(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -61,7 +65,7 @@ def average_basket(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 def favourite_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each buying customer's favourite product category by confirmed spend."""
     star = build_star(spark, source_dir)
-    return sales.favourite_category(star.order_amounts, star.dim_product, star.dim_customer)
+    return sales.favourite_category(star.order_versions, star.dim_product, star.dim_customer)
 
 
 def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,3 +96,31 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each signup-month cohort of customers buying in each later month."""
     star = build_star(spark, source_dir)
     return sales.cohort_retention(star.order_amounts, star.dim_customer)
+
+
+def dashboard_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the sales dashboard's table: sales by month, region and price tier with every subtotal.
+
+    The table ``dashboard_sales`` below ``output_dir`` (default: a new folder
+    below the checkpoint root) is replaced.
+    """
+    star = build_star(spark, source_dir)
+    path = f"{output_dir or scratch_path(spark, 'dashboard')}/dashboard_sales"
+    write_table(sales.dashboard(star.order_versions, star.sources.products, star.sources.customers), path)
+    return spark.read.parquet(path)
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of product categories bought by the same customers, with support and lift.
+
+    Spellings of a category that differ in case, outer spaces or the Unicode
+    form of accents are one category; products without one are left out.
+    """
+    @F.pandas_udf("string")
+    def one_spelling(category: pd.Series) -> pd.Series:
+        return category.map(lambda c: unicodedata.normalize("NFC", c).strip().lower(), na_action="ignore")
+
+    star = build_star(spark, source_dir)
+    categories = (star.sources.products.select("product_id", one_spelling("category").alias("category"))
+                  .where("category <> ''"))
+    return sales.category_pairs(star.order_versions, categories, star.sources.customers)

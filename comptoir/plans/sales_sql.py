@@ -89,9 +89,36 @@ cohorts AS (
          year(signup_date) * 12 + month(signup_date) AS c
   FROM dim_customer WHERE signup_date IS NOT NULL
 ),
-sizes AS (SELECT cohort_month, count(*)::BIGINT AS customers FROM cohorts GROUP BY cohort_month)
-SELECT a.cohort_month, a.months_since, s.customers, a.active, a.active / s.customers AS retention
-FROM (SELECT c.cohort_month, CAST(fv.m - c.c AS INTEGER) AS months_since, count(*)::BIGINT AS active
-      FROM fv JOIN cohorts c ON fv.customer_id = c.customer_id
-      WHERE fv.m - c.c >= 0 GROUP BY 1, 2) a
-JOIN sizes s ON a.cohort_month = s.cohort_month""")
+sizes AS (SELECT cohort_month, c, count(*)::BIGINT AS customers FROM cohorts GROUP BY cohort_month, c),
+months AS (
+  SELECT cohort_month, c, customers, unnest(generate_series(c, (SELECT max(m) FROM fv))) AS m FROM sizes
+),
+buying AS (SELECT c.c, fv.m, count(*)::BIGINT AS active FROM fv JOIN cohorts c ON fv.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT s.cohort_month, CAST(s.m - s.c AS INTEGER) AS months_since, s.customers, coalesce(a.active, 0) AS active,
+       coalesce(a.active, 0) / s.customers AS retention
+FROM months s LEFT JOIN buying a ON a.c = s.c AND a.m = s.m""")
+
+DASHBOARD_SALES_SQL = with_star("""
+SELECT f.date_key // 100 AS order_month, c.sales_region, p.price_tier, grouping(f.date_key // 100) = 1 AS all_months,
+       grouping(c.sales_region) = 1 AS all_regions, grouping(p.price_tier) = 1 AS all_tiers,
+       count(*) AS orders, count(DISTINCT f.customer_key) AS buyers, sum(coalesce(f.quantity, 0))::BIGINT AS units,
+       sum(f.net_amount)::DECIMAL(20,2) AS net_amount, sum(f.margin)::DECIMAL(20,2) AS margin
+FROM fact_orders f
+LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+LEFT JOIN dim_product p ON f.product_key = p.product_key
+WHERE f.status_key = 1
+GROUP BY CUBE (f.date_key // 100, c.sales_region, p.price_tier)""")
+
+PRODUCT_AFFINITY_SQL = with_star(""",
+bought AS (
+  SELECT DISTINCT f.customer_key, lower(trim(nfc_normalize(p.category))) AS category
+  FROM fact_orders f JOIN dim_product p ON f.product_key = p.product_key
+  WHERE f.status_key = 1 AND f.customer_key IS NOT NULL AND trim(p.category) <> ''
+),
+buyers AS (SELECT category, count(*) AS n FROM bought GROUP BY category),
+total AS (SELECT count(DISTINCT customer_key) AS n FROM bought)
+SELECT a.category AS category_a, b.category AS category_b, count(*)::BIGINT AS customers,
+       count(*) / any_value(t.n) AS support, count(*) * any_value(t.n) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.customer_key = b.customer_key AND a.category < b.category
+JOIN buyers x ON x.category = a.category JOIN buyers y ON y.category = b.category CROSS JOIN total t
+GROUP BY 1, 2""")

@@ -109,6 +109,7 @@ rfm_{label} AS (
              FROM fact_orders f JOIN dim_date dd ON f.date_key = dd.date_key
              WHERE f.status_key = 1 AND f.customer_key IS NOT NULL AND dd.full_date < DATE '{day}'
              GROUP BY f.customer_key) t ON d.customer_key = t.customer_key
+  WHERE d.signup_date IS NULL OR d.signup_date < DATE '{day}'
 ),
 cl_{label} AS (
   SELECT *, CASE WHEN frequency = 0 THEN 0 WHEN recency <= 90 THEN 1 WHEN recency <= 365 THEN 2 ELSE 3 END

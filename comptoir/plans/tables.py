@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from comptoir.operators import dimensions, versions
+from comptoir.functions.orders import ORDER_DEFAULTS, column_defaults
+from comptoir.operators import dimensions, facts, versions
 from comptoir.plans.star import build_star
+from comptoir.sources import schemas
 from comptoir.sources.io import read_source
 
 
@@ -46,3 +51,14 @@ def fact_orders_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_features(spark: SparkSession, source_dir: str, as_of=dimensions.DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value of every customer, non-buyers included."""
     return build_star(spark, source_dir, as_of=as_of).rfm_features()
+
+
+def facts_from_feeds(feeds: list[DataFrame], products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order facts from several feeds whose columns differ, loaded together.
+
+    A column that a feed omits takes its declared default; a NULL that a feed
+    delivers stays NULL. One version of each order is kept over all feeds.
+    """
+    columns = [F.col(f.name).cast(f.dataType) for f in schemas.ORDER_LINES]
+    lines = reduce(DataFrame.unionByName, [column_defaults(feed, ORDER_DEFAULTS).select(*columns) for feed in feeds])
+    return facts.fact_orders(lines, dimensions.dim_customer(customers), dimensions.dim_product(products), products)

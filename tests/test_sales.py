@@ -16,6 +16,8 @@ CASES = [
     (sales.customers_by_spend, sales_sql.CUSTOMERS_BY_SPEND_SQL),
     (sales.top_customers, sales_sql.TOP_CUSTOMERS_SQL),
     (sales.cohort_retention, sales_sql.COHORT_RETENTION_SQL),
+    (sales.dashboard_sales, sales_sql.DASHBOARD_SALES_SQL),
+    (sales.product_affinity, sales_sql.PRODUCT_AFFINITY_SQL),
 ]
 
 
