@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.operators import constraints, quality, segments, versions
+from comptoir.operators import constraints, facts, quality, segments, versions
 from comptoir.operators.clustering import TooFewPointsError
 from comptoir.operators.quality import (DIM_CUSTOMER_CONTRACT, DIM_PRODUCT_CONTRACT, FACT_ORDERS_CONTRACT,
                                         RFM_SEGMENTS_CONTRACT)
@@ -101,11 +101,16 @@ def first_errors(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 def audit_quick_sample(spark: SparkSession, source_dir: str, sample_size: int = 1000) -> DataFrame:
     """Audit only the ``sample_size`` rows with the smallest surrogate key of each dimension and the facts."""
     star = build_star(spark, source_dir)
+    # Fact keys follow the order ids, so only the first orders need to become facts.
+    lines = star.sources.order_lines
+    first_ids = lines.select("order_id").distinct().orderBy("order_id").limit(sample_size)
+    first_facts = facts.fact_orders(lines.join(first_ids, "order_id", "left_semi"), star.dim_customer, star.dim_product,
+                                    star.sources.products)
     parts = []
     for name, df, contract, key in [
             ("dim_customer", star.dim_customer, DIM_CUSTOMER_CONTRACT, "customer_key"),
             ("dim_product", star.dim_product, DIM_PRODUCT_CONTRACT, "product_key"),
-            ("fact_orders", star.fact_orders, FACT_ORDERS_CONTRACT, "fact_key")]:
+            ("fact_orders", first_facts, FACT_ORDERS_CONTRACT, "fact_key")]:
         sample = df.orderBy(key).limit(sample_size)
         parts.append(quality.audit(sample, contract).agg(
             F.count_if(F.size("failed") == 0).cast("long").alias("valid"),

@@ -56,14 +56,15 @@ def test_first_versions_ties_nulls_and_copies(spark):
     assert conflicts == {1: (2, 3), 2: (2, 2), 3: (2, 2)}
 
 
-def test_source_reasons_keep_one_copy_of_the_kept_version(spark):
+def test_source_reasons_keep_one_copy_of_the_kept_version(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "COPIES_AT_ONCE", 2)
     d = dt.date(2024, 1, 1)
-    rows = [(1, 10, 100, 2, d, "Confirmée", Decimal("0"), _ts(1))] * 3 + \
+    rows = [(1, 10, 100, 2, d, "Confirmée", Decimal("0"), _ts(1))] * 6 + \
         [(1, 10, 100, 2, d, "confirmée", Decimal("0"), _ts(2)),
          (2, None, 100, 0, None, "Inconnue", Decimal("150"), _ts(1))]
     out = sorted((r["order_id"], tuple(r["reasons"])) for r in
                  constraints.source_order_reasons(spark.createDataFrame(rows, ORDER_SCHEMA)).collect())
-    assert out == [(1, ("duplicate",)), (1, ("duplicate",)), (1, ("duplicate", "status")),
+    assert out == [(1, ("duplicate",))] * 5 + [(1, ("duplicate", "status")),
                    (2, ("customer_id", "discount_pct", "order_date", "quantity", "status"))]
 
 
