@@ -91,10 +91,24 @@ def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield some.assign(filters=own).iloc[row].assign(filter=found)
 
 
+def _smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of ``count`` numbers that each one reaches along the links from ``a`` to ``b``."""
+    least = np.arange(count)
+    while len(a):
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, np.maximum(least[a], least[b]), low)
+        while (least[least] < least).any():
+            least = least[least]
+        apart = least[a] != least[b]
+        a, b = a[apart], b[apart]
+    return least
+
+
 def _linked(group: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     """(vec_id, linked, least) of the members of one filter, or of two parts of one.
 
     A pair counts only in the smallest filter that both of its vectors lie in.
+    ``least`` is the smallest id reached along these pairs, so that no link is lost.
     """
     units, ids, part = _units(group["embedding"]), group["vec_id"].to_numpy(), group["own"].to_numpy()
     near = units @ units.T >= least_cosine
@@ -107,10 +121,20 @@ def _linked(group: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
         held = np.zeros((len(ids), len(value)), dtype=np.float32)
         held[np.repeat(np.arange(len(ids)), [len(e) for e in earlier]), which] = 1
         near &= held @ held.T == 0
-    least = np.where(near, ids[None, :], ids[:, None]).min(axis=1)
+    order = np.argsort(ids)
+    least = np.empty_like(ids)
+    least[order] = ids[order][_smallest_linked(len(ids), *np.nonzero(np.triu(near[np.ix_(order, order)])))]
     return pd.DataFrame({"vec_id": ids, "linked": near @ group["copies"].to_numpy(), "least": least})[near.any(axis=1)]
 
 
+def _joined(found: pd.DataFrame) -> pd.DataFrame:
+    """One row for each vec_id of several filters, with the smallest id reached along the links of all."""
+    ids, at = np.unique(found[["vec_id", "least"]].to_numpy(), return_inverse=True)
+    own, least = at.reshape(-1, 2).T
+    return (found.assign(least=ids[_smallest_linked(len(ids), own, least)[own]])
+            .groupby("vec_id", as_index=False).agg({"linked": "sum", "least": "first"}))
+
+
 def _measure(least_cosine: float):
     """Goes through rows sorted by filter and measures each filter's members once all are there."""
     keys = ["label", "length", "filter", "low", "high"]
@@ -131,7 +155,7 @@ def _measure(least_cosine: float):
         found = [_linked(group, least_cosine) for _, group in rows[several].groupby(number[several])]
         found = [f for f in found if len(f)]
         if found:
-            yield pd.concat(found).groupby("vec_id", as_index=False).agg({"linked": "sum", "least": "min"})
+            yield _joined(pd.concat(found))
     return measure
 
 

@@ -71,3 +71,16 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert all(found[k]["n_links"] <= near[k].sum() for k in range(len(vectors)))
     assert all((found[300 + k]["n_links"], found[300 + k]["component_id"], found[300 + k]["kept"]) == (0, 300 + k, True) for k in range(len(odd)))
     assert vector_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_vector_groups_along_chains(spark):
+    """Neighbours in a chain have a cosine of 0.978, the next but one 0.914."""
+    draw = np.random.default_rng(8)
+    rows, ids = [], draw.permutation(200).tolist()
+    for chain in range(25):
+        one, other = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
+        members = ids[8 * chain:8 * chain + 8]
+        rows += [(k, (np.cos(a) * one + np.sin(a) * other).tolist(), "x", min(members)) for k, a in zip(members, np.radians(12) * np.arange(8))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, least long")
+    found = {r["vec_id"]: (r["component_id"], r["kept"]) for r in vector_dedup.near_duplicate_vectors(frame).collect()}
+    assert found == {k: (least, k == least) for k, _, _, least in rows}
