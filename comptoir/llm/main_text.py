@@ -10,7 +10,9 @@ ends; the heaviest stretch between such points is kept whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,51 +35,68 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification outbrain pagination popup promo promotion
 recommended related reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar
 widget""".split())
+#: The part of a name that tells what a page has or lacks, as in has-sidebar, not what the element is.
+FEATURE = re.compile(r"(?<![a-z])(?:has|no|not|with|without)[^a-z\s]\S*")
+
+
+class _Element(NamedTuple):
+    tag: str
+    number: int   # in page order
+    hidden: bool  # never part of the article, whatever is in it
+    aside: str    # the names that say so, if only they do
 
 
 class _Lines(HTMLParser):
-    """Collects (text, characters in links, in an article) of each block in page order."""
+    """Collects (text, characters in links, in an article) of each block in page order.
+
+    ``shown`` are names that hide nothing on this page. ``unseen`` counts the
+    characters of each article that only names hide, by (names, article).
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, shown: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, bool]] = []
-        self._open: list[tuple[str, bool]] = []  # element, and whether it hides what is in it
+        self.unseen: Counter[tuple[frozenset[str], int]] = Counter()
+        self._shown, self._count = shown, 0
+        self._open: list[_Element] = []
         self._text: list[str] = []
         self._linked = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            inside = any(tag in ("article", "main") for tag, _ in self._open)
+            inside = any(e.tag in ("article", "main") for e in self._open)
             self.lines.append((text, self._linked, inside))
         self._text, self._linked = [], 0
 
-    def _hides(self, tag: str, attrs) -> bool:
-        inside = any(name in ("article", "main") for name, _ in self._open)
+    def _element(self, tag: str, attrs) -> _Element:
+        self._count += 1
+        inside = any(e.tag in ("article", "main") for e in self._open)
         if tag in ASIDE or tag == "header" and not inside:
-            return True
+            return _Element(tag, self._count, True, "")
         if tag in ("html", "body", "article", "main"):
-            return False
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+            return _Element(tag, self._count, False, "")
+        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        aside = not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", FEATURE.sub("", named))) and named not in self._shown
+        return _Element(tag, self._count, False, named if aside else "")
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in BLOCKS:
             self._end_line()
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self._open and tag in [t for t, _ in self._open]:
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self._open and tag in [e.tag for e in self._open]:
                 self._close_same(tag)
         elif tag == "br":
             self._text.append(" ")
         if tag not in VOID:
-            self._open.append((tag, self._hides(tag, attrs)))
+            self._open.append(self._element(tag, attrs))
 
     def _close_same(self, tag: str) -> None:
         """An element of this kind ends where the next begins, unless a container lies between."""
         for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][0] == tag:
+            if self._open[k].tag == tag:
                 del self._open[k:]
                 return
-            if self._open[k][0] in BLOCKS:
+            if self._open[k].tag in BLOCKS:
                 return
 
     def handle_startendtag(self, tag: str, attrs) -> None:
@@ -89,27 +108,51 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][0] == tag:
+            if self._open[k].tag == tag:
                 del self._open[k:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not any(hidden for _, hidden in self._open):
-            self._text.append(data)
-            if any(tag == "a" for tag, _ in self._open):
-                self._linked += len(data.strip())
+        if any(e.hidden for e in self._open):
+            return
+        asides = [k for k, e in enumerate(self._open) if e.aside]
+        if asides:
+            article = next((e.number for e in self._open[asides[-1]:] if e.tag in ("article", "main")), None)
+            if article:
+                self.unseen[frozenset(self._open[k].aside for k in asides), article] += len(data.strip())
+            return
+        self._text.append(data)
+        if any(e.tag == "a" for e in self._open):
+            self._linked += len(data.strip())
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page, its blocks parted by an empty line; empty for a null or a page without text."""
-    parser = _Lines()
-    parser.feed(html or "")
+def _read(html: str, shown: frozenset[str] = frozenset()) -> _Lines:
+    parser = _Lines(shown)
+    parser.feed(html)
     parser.close()
-    lines = parser.lines
+    return parser
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page, its blocks parted by an empty line; empty for a null or a page without text.
+
+    A single article that outweighs all that would be kept without it isn't an
+    aside, whatever the elements around it are called.
+    """
+    page = _read(html or "")
+    text = _article(page.lines)
+    if page.unseen:
+        (names, _), size = page.unseen.most_common(1)[0]
+        if size > len(text):
+            return _article(_read(html, names).lines)
+    return text
+
+
+def _article(lines: list[tuple[str, int, bool]]) -> str:
     if not lines:
         return ""
     marked = any(inside for _, _, inside in lines)

@@ -4,6 +4,7 @@ import hashlib
 import io
 
 import numpy as np
+import pytest
 
 from comptoir.llm import vector_dedup, warc
 from comptoir.llm.main_text import main_text
@@ -27,6 +28,16 @@ def test_main_text_without_marks():
     assert main_text(links + body + links).split("\n\n") == [f"Paragraph {k} with enough text to count." for k in range(4)]
 
 
+@pytest.mark.parametrize("names", ['class="layout has-sidebar"', 'class="no-sidebar"', 'id="search-page"', 'class="widget"'])
+def test_main_text_in_a_wrapper_named_like_an_aside(names):
+    article = "<article><p>A first paragraph of the text.</p><div class='share'>Share</div><p>And a second one.</p></article>"
+    comments = "<div class='comments'>" + "<article><p>A reader agrees.</p></article>" * 9 + "</div>"
+    expected = "A first paragraph of the text.\n\nAnd a second one."
+    assert main_text(f"<body><div {names}>{article}{comments}</div><div>Imprint</div></body>") == expected
+    assert main_text(f"<main><h1>Head</h1><div {names}>{article}</div></main>{comments}") == "Head\n\n" + expected
+    assert main_text(f"<p>A first paragraph of the text.</p><p>And a second one.</p>{comments}") == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, copied = "é" * 150_000, "<p>" + "x" * 1200
     pages = {1: long, 2: copied, 3: "", 4: None, 5: copied, 6: "short", 7: "short", 8: copied}
