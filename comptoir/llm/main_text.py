@@ -2,9 +2,11 @@
 
 Markup is stripped first: each block element becomes a line, and parts that
 say what they are (menus, forms, adverts, scripts, comments ...) become none.
-Then the text lengths of a few neighbouring lines are summed up in a sliding
-window. The sums surge where the article begins and dive to nothing where it
-ends; the heaviest stretch between such points is kept whole.
+Where the page marks its article, all lines inside the marks are kept.
+Elsewhere the text lengths of a few neighbouring lines are summed up in a
+sliding window. The sums surge where the article begins and dive to nothing
+where it ends or a list of links interrupts it; the heaviest stretch between
+such points is kept whole, with all text of the container that it lies in.
 """
 
 from __future__ import annotations
@@ -39,15 +41,23 @@ widget""".split())
 FEATURE = re.compile(r"(?<![a-z])(?:has|no|not|with|without)[^a-z\s]\S*")
 
 
+class _Line(NamedTuple):
+    text: str
+    linked: int             # characters in links
+    inside: bool            # of an article or main element
+    place: tuple[str, ...]  # names of the containers around it, from the outermost on
+
+
 class _Element(NamedTuple):
     tag: str
     number: int   # in page order
     hidden: bool  # never part of the article, whatever is in it
     aside: str    # the names that say so, if only they do
+    container: str | None  # names of an element that lays out the page; those without names are of one kind
 
 
 class _Lines(HTMLParser):
-    """Collects (text, characters in links, in an article) of each block in page order.
+    """Collects the line of each block in page order.
 
     ``shown`` are names that hide nothing on this page. ``unseen`` counts the
     characters of each article that only names hide, by (names, article).
@@ -55,7 +65,7 @@ class _Lines(HTMLParser):
 
     def __init__(self, shown: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
         self.unseen: Counter[tuple[frozenset[str], int]] = Counter()
         self._shown, self._count = shown, 0
         self._open: list[_Element] = []
@@ -66,19 +76,19 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             inside = any(e.tag in ("article", "main") for e in self._open)
-            self.lines.append((text, self._linked, inside))
+            self.lines.append(_Line(text, self._linked, inside, tuple(e.container for e in self._open if e.container is not None)))
         self._text, self._linked = [], 0
 
     def _element(self, tag: str, attrs) -> _Element:
         self._count += 1
         inside = any(e.tag in ("article", "main") for e in self._open)
         if tag in ASIDE or tag == "header" and not inside:
-            return _Element(tag, self._count, True, "")
+            return _Element(tag, self._count, True, "", None)
         if tag in ("html", "body", "article", "main"):
-            return _Element(tag, self._count, False, "")
+            return _Element(tag, self._count, False, "", None)
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         aside = not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", FEATURE.sub("", named))) and named not in self._shown
-        return _Element(tag, self._count, False, named if aside else "")
+        return _Element(tag, self._count, False, named if aside else "", named if tag in ("div", "td") else None)
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in BLOCKS:
@@ -152,20 +162,27 @@ def main_text(html: str | None) -> str:
     return text
 
 
-def _article(lines: list[tuple[str, int, bool]]) -> str:
-    if not lines:
-        return ""
-    marked = any(inside for _, _, inside in lines)
-    # Where the page marks its article, other lines weigh nothing; elsewhere lines of links alone do.
-    weight = np.array([len(text) * (inside if marked else linked < 0.8 * len(text)) for text, linked, inside in lines])
+def _article(lines: list[_Line]) -> str:
+    marked = [line.text for line in lines if line.inside]
+    if marked:
+        return "\n\n".join(marked)
+    # Lines of links alone weigh nothing.
+    weight = np.array([len(line.text) * (line.linked < 0.8 * len(line.text)) for line in lines], dtype=int)
     if not weight.any():
         return ""
     sums = np.convolve(weight, np.ones(WINDOW, dtype=int))[:len(weight)]  # of a line and those just before it
     dives = np.flatnonzero(sums == 0)
     stretches = [s for s in np.split(np.arange(len(weight)), dives) if weight[s].any()]
     best = max(stretches, key=lambda s: weight[s].sum())
-    heavy = best[weight[best] > 0]
-    return "\n\n".join(text for text, _, _ in lines[heavy[0]:heavy[-1] + 1])
+    places = Counter()
+    for k in best:
+        places[lines[k].place] += int(weight[k])
+    home = places.most_common(1)[0][0]
+    # The page itself holds everything, so of it only what stands directly in it counts.
+    near = np.array([line.place[:len(home)] == home if home else not line.place for line in lines])
+    near[best] = True
+    heavy = np.flatnonzero(near & (weight > 0))
+    return "\n\n".join(line.text for line in lines[heavy[0]:heavy[-1] + 1])
 
 
 def extract_main_text(html: Column) -> Column:

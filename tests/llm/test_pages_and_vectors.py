@@ -38,6 +38,18 @@ def test_main_text_in_a_wrapper_named_like_an_aside(names):
     assert main_text(f"<p>A first paragraph of the text.</p><p>And a second one.</p>{comments}") == expected
 
 
+@pytest.mark.parametrize("start, end", [("<div id='text'>", "</div>"), ("", ""), ("<div><div class='part'>", "</div></div>")])
+def test_main_text_goes_on_after_a_list_of_links(start, end):
+    links = "<ul>" + "".join(f"<li><a href=x>Source {k}</a>" for k in range(5)) + "</ul>"
+    page = f"<div id='top'>Some site{links}</div>{start}<p>A long first part of it.</p>{links}<p>The rest.</p>{end}<div id='end'>{links}Imprint</div>"
+    assert main_text(page).split("\n\n") == ["A long first part of it.", *(f"Source {k}" for k in range(5)), "The rest."]
+
+
+def test_main_text_of_an_article_in_parts():
+    between = "".join(f"<p>Between {k}</p>" for k in range(4))
+    assert main_text(f"<article><p>The first part.</p></article>{between}<article>The second.</article>") == "The first part.\n\nThe second."
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, copied = "é" * 150_000, "<p>" + "x" * 1200
     pages = {1: long, 2: copied, 3: "", 4: None, 5: copied, 6: "short", 7: "short", 8: copied}
