@@ -12,11 +12,16 @@
    where a tie means an equal string.
 3. Merging. An anchor too large for one shard goes on in the next, where its
    strings are looked up in the sorted earlier ones by binary search.
+4. Common anchors. Where a passage follows differing texts in very many
+   documents, the anchor at its edge has more strings than a task can hold.
+   Stretches of such an anchor are cut into their single strings, which are
+   spread over the tasks by a hash of all their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,8 @@ LENGTH = 100
 _GRAM = 24           # bytes of an anchor
 _SHARD = 1 << 20     # bytes in one suffix array
 _SEEN = 200_000      # stretches that a task remembers
+#: Stretches of one anchor that meet in one task; those of an anchor with more are cut into single strings.
+MEETING = 20_000
 
 
 def _eight(data: np.ndarray) -> np.ndarray:
@@ -199,11 +206,16 @@ def _stretch_rows(key, doc_id, start, alone, high, text) -> pa.RecordBatch:
         ["key", "doc_id", "start", "alone", "high", "text"])
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, low, high): byte ranges covered by strings of ``length`` bytes that start earlier in the corpus.
+def _string_key(string: bytes) -> int:
+    return int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True)
 
-    The corpus is in the order of doc_id; ranges may overlap. Documents
-    without an id are left aside, and rows that repeat an id must repeat its text.
+
+def meeting_stretches(docs: DataFrame, length: int = LENGTH, meeting: int = MEETING) -> DataFrame:
+    """(key, doc_id, start, alone, high, text) of stretches that may repeat a string of another with the same key.
+
+    Rows without a text are ranges, up to ``high``, already known to repeat. No
+    more than ``meeting`` stretches of an anchor share a key; beyond that,
+    only equal strings do.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -217,53 +229,85 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                     "start": start, "strings": strings, "alone": alone})
 
     def again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the last row, whose anchor may go on
+        held, common = None, None  # rows of the last anchor, which may go on; an anchor with too many rows
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            same = (rows["key"] == rows["key"].shift()).to_numpy()
-            keep = rows["alone"].to_numpy() | same | np.append(same[1:], False)
-            if held is not None:
-                keep[0] |= held_kept
-            yield rows[:-1][keep[:-1]]
-            held, held_kept = rows[-1:], keep[-1]
+            if rows.empty:
+                continue
+            key = rows["key"].to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            sizes = np.diff(np.append(first, len(key)))
+            size = np.repeat(sizes, sizes)
+            many = size > meeting
+            if common is not None:
+                many |= key == common
+            common = key[-1] if many[-1] else None
+            done = len(key) if many[-1] else first[-1]
+            keep = (rows["alone"].to_numpy() | many | (size > 1))[:done]
+            yield rows[:done].assign(many=many[:done])[keep]
+            held = rows[done:]
         if held is not None:
-            yield held[[bool(held_kept)]]
+            yield held.assign(many=False)[held["alone"] | (len(held) > 1)]
 
     row = "key long, doc_id long, start int, strings int, alone boolean"
-    found = (texts.mapInPandas(cut, row).repartition("key").sortWithinPartitions("key").mapInPandas(again, row)
+    found = (texts.mapInPandas(cut, row).repartition("key").sortWithinPartitions("key").mapInPandas(again, row + ", many boolean")
              .groupBy(F.col("doc_id").alias("owner"))
-             .agg(F.collect_list(F.struct("key", "start", "strings", "alone")).alias("stretches")))
+             .agg(F.collect_list(F.struct("key", "start", "strings", "alone", "many")).alias("stretches")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {}  # texts of stretches with their places
+        seen = {}  # texts of stretches and single strings with their places
+
+        def earlier(texts: list[bytes], doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+            return np.array([seen.setdefault(text, place) < place
+                             for text, place in zip(texts, zip(doc_id.tolist(), start.tolist()))], dtype=bool)
+
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
                 some = batch.slice(low, 200)
                 chosen = some["stretches"].flatten()
                 doc = np.repeat(np.arange(some.num_rows), some["stretches"].value_lengths().to_numpy())
                 data = [restored(text) for text in some["text"].to_pylist()]
-                key, start, alone = (chosen.field(name).to_numpy(zero_copy_only=False) for name in ("key", "start", "alone"))
-                end = start + chosen.field("strings").to_numpy() + length - 1
+                key, start, strings, alone, many = (chosen.field(name).to_numpy(zero_copy_only=False)
+                                                    for name in ("key", "start", "strings", "alone", "many"))
+                end = start + strings + length - 1
                 doc_id = some["doc_id"].to_numpy()[doc]
                 cuts = [data[d][i:j] for d, i, j in zip(doc.tolist(), start.tolist(), end.tolist())]
-                known = np.array([seen.setdefault(cut, place) < place
-                                  for cut, place in zip(cuts, zip(doc_id.tolist(), start.tolist()))], dtype=bool)
+                known = earlier(cuts, doc_id, start)
+                new = np.flatnonzero(~known & ~many)
+                yield _stretch_rows(key[new], doc_id[new], start[new], alone[new], np.zeros(len(new)), [cuts[i] for i in new])
+                done = [doc_id[known], start[known], end[known]]
+                spread = np.flatnonzero(~known & many)
+                if len(spread):
+                    single = [cuts[i][k:k + length] for i in spread for k in range(strings[i])]
+                    owner = np.repeat(doc_id[spread], strings[spread])
+                    at = np.concatenate([np.arange(start[i], start[i] + strings[i]) for i in spread])
+                    known = earlier(single, owner, at)
+                    new = np.flatnonzero(~known)
+                    yield _stretch_rows([_string_key(single[i]) for i in new], owner[new], at[new], np.zeros(len(new), bool),
+                                        np.zeros(len(new)), [single[i] for i in new])
+                    done = [np.concatenate(x) for x in zip(done, (owner[known], at[known], at[known] + length))]
                 if len(seen) > _SEEN:
                     seen.clear()
-                new = np.flatnonzero(~known)
-                yield _stretch_rows(key[new], doc_id[new], start[new], alone[new], np.zeros(len(new)), [cuts[i] for i in new])
-                done = _joined(doc_id[known], start[known], end[known])
+                done = _joined(*done)
                 yield _stretch_rows(done[0], done[0], done[1], np.zeros(len(done[0]), bool), done[2], [None] * len(done[0]))
 
     return (compressed(texts).join(found, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "stretches")
-            .mapInArrow(fetch, "key long, doc_id long, start int, alone boolean, high int, text binary")
-            .repartition("key").sortWithinPartitions("key", "doc_id", "start")
+            .mapInArrow(fetch, "key long, doc_id long, start int, alone boolean, high int, text binary"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, meeting: int = MEETING) -> DataFrame:
+    """(doc_id, low, high): byte ranges covered by strings of ``length`` bytes that start earlier in the corpus.
+
+    The corpus is in the order of doc_id; ranges may overlap. Documents
+    without an id are left aside, and rows that repeat an id must repeat its text.
+    """
+    return (meeting_stretches(docs, length, meeting).repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInPandas(_repeats(length), "doc_id long, low long, high long"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, meeting: int = MEETING) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the bytes left) and ``removed`` (byte ranges taken out) for every row of ``docs``."""
-    spans = materialize(repeated_spans(docs, length), "repeats")
+    spans = materialize(repeated_spans(docs, length, meeting), "repeats")
     spans = spans.groupBy(F.col("doc_id").alias("owner")).agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans"))
 
     def take_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

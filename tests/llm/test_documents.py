@@ -76,8 +76,9 @@ def test_near_duplicates_of_many_copies_in_blocks(spark, monkeypatch):
     assert jaccard_join.keep_first(docs, 1, (90, 100)).count() == 3
 
 
-def test_repeated_bytes_match_a_scan(corpus):
-    found = rows_by_id(repeated_passages.remove_repeats(corpus))
+@pytest.mark.parametrize("meeting", [repeated_passages.MEETING, 8, 1])
+def test_repeated_bytes_match_a_scan(corpus, meeting):
+    found = rows_by_id(repeated_passages.remove_repeats(corpus, meeting=meeting))
     seen = set()
     for row in sorted(corpus.collect(), key=lambda r: r["doc_id"]):
         data = (row["text"] or "").encode()
@@ -89,6 +90,18 @@ def test_repeated_bytes_match_a_scan(corpus):
         assert found[row["doc_id"]]["kept"] == bytes(np.frombuffer(data, np.uint8)[~gone]), row["doc_id"]
 
 
+def test_a_passage_after_differing_texts_is_spread(spark):
+    """No task has to hold the strings at the edge of a passage that stands in every document."""
+    draw = random.Random(4)
+    passage = "".join(draw.choices("abcdefgh ", k=300))
+    rows = [(k, "".join(draw.choices("abcdefgh ", k=150)) + passage) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    met = repeated_passages.meeting_stretches(docs, meeting=50).where("text is not null")
+    assert met.groupBy("key").agg(F.count_distinct("text").alias("texts")).agg(F.max("texts")).first()[0] <= 50
+    removed = {r["doc_id"]: r["removed"] for r in repeated_passages.remove_repeats(docs, meeting=50).collect()}
+    assert removed.pop(0) == [] and all(spans[-1]["high"] == 450 and spans[-1]["low"] <= 150 for spans in removed.values())
+
+
 def test_an_anchor_over_several_shards(monkeypatch):
     monkeypatch.setattr(repeated_passages, "_SHARD", 300)
     shards = repeated_passages._Shards(10)
