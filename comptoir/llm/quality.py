@@ -67,25 +67,29 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality",
 
     ``labels`` holds doc_id and a 0/1 column; rows with a null in either are
     left out, as are labels without a document. The labelled ids with the
-    smallest hashes are taken, so that a rerun fits the same trees.
+    smallest hashes are taken, so that a rerun fits the same trees. A document
+    that occurs several times counts once for each of its labels.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("double").alias("target"))
-              .orderBy(F.xxhash64("labelled_id"), "labelled_id", "target").limit(rows))
+              .orderBy(F.xxhash64("labelled_id"), "labelled_id", "target").limit(rows)
+              .groupBy("labelled_id", "target").agg(F.count("*").alias("times")))
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"labelled_id": batch["labelled_id"], "target": batch["target"],
+            yield pd.DataFrame({"labelled_id": batch["labelled_id"], "target": batch["target"], "times": batch["times"],
                                 "statistics": list(_statistics(batch["text"]))})
 
     # At most ``rows`` ids are broadcast, and at most that many short rows come back.
     found = (docs.select("doc_id", "text")
              .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-             .select("labelled_id", "target", "text")
-             .mapInPandas(described, "labelled_id long, target double, statistics array<double>")
+             .select("labelled_id", "target", "times", "text")
+             .mapInPandas(described, "labelled_id long, target double, times long, statistics array<double>")
+             .groupBy("labelled_id", "target", "times").agg(F.min("statistics").alias("statistics"))
              .toPandas().sort_values(["labelled_id", "target"], kind="stable"))
     if found.empty:
         return boosted_trees.train(np.zeros((0, 1)), np.zeros(0))
+    found = found.loc[found.index.repeat(found["times"])]
     return boosted_trees.train(np.stack(found["statistics"].to_numpy()), found["target"].to_numpy())
 
 

@@ -197,6 +197,16 @@ def test_quality_on_unseen_documents(spark):
     assert quality.fit(docs, docs.select("doc_id", "quality").limit(0)).score(np.zeros((1, 1)))[0] == 0.5
 
 
+def test_repeated_documents_stay_within_the_training_rows(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(boosted_trees, "train", lambda statistics, target: fitted.append((len(statistics), sorted(target))))
+    docs = spark.createDataFrame([(k % 4, f"text {k % 4}") for k in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (2, 1), (3, 0)], "doc_id long, quality int")
+    quality.fit(docs, labels)
+    quality.fit(docs, labels, rows=2)
+    assert fitted[0] == (5, [0, 0, 1, 1, 1]) and fitted[1][0] == 2
+
+
 def test_trees_need_both_labels():
     assert boosted_trees.train(np.zeros((5, 2)), np.ones(5)).score(np.zeros((1, 2)))[0] > 0.8
 
