@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import (decontamination, jaccard_join, licenses, main_text, mixing, quality, repeated_passages, token_files,
-                          vector_dedup, warc)
+from comptoir.llm import (alignment, collocations, decontamination, jaccard_join, licenses, main_text, mixing, quality,
+                          repeated_passages, sharding, token_files, vector_dedup, warc)
 from comptoir.session import materialize
 from comptoir.sources.io import table_path
 
@@ -51,13 +51,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Place, length and checksum of every document in the token files of the corpus, read back from them.
 
     The tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names, unless a file is given.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    files = token_files.write_token_files(_read(spark, folder, "documents"), tokenizer_file)
+    files = token_files.write_token_files(_read(spark, folder, "documents"), tokenizer_file or _tokenizer("byte_bpe_50k.json"))
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -100,3 +103,31 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     left = repeated_passages.remove_repeats(_read(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str, byte_bpe: str | None = None, sentence_pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers fit together in each document.
+
+    Unless files are given, they are byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    byte_bpe, sentence_pieces = byte_bpe or _tokenizer("byte_bpe_50k.json"), sentence_pieces or _tokenizer("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_read(spark, folder, "documents").select("doc_id", "text"), byte_bpe, sentence_pieces)
+    aligned = materialize(aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", (F.octet_length("links") / 8).cast("long").alias("n_links"), "links",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")), "aligned")
+    return alignment.rate_links(aligned, sentence_pieces)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those that occur 100 times."""
+    phrases = collocations.mine_phrases(_read(spark, folder, "documents").select("lang", "text"))
+    return collocations.best_phrases(phrases, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in 16 shards in random order, whose numbers of documents differ by one at most."""
+    written = sharding.write_shards(_read(spark, folder, "documents").select("doc_id", "text"))
+    return written.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
