@@ -22,4 +22,5 @@ EMAIL_PATTERN = rf"^{_ATOM}(?:\.{_ATOM})*@(?:{_LABEL}\.)+[A-Za-z]+\z"
 
 def is_well_formed_email(email: Column) -> Column:
     """True for a well-formed address, False otherwise, NULL for NULL."""
-    return email.rlike(EMAIL_PATTERN) & (F.char_length(email) <= MAX_EMAIL_LENGTH)
+    # The length comes first: matching takes a stack that grows with the address.
+    return F.when(F.char_length(email) > MAX_EMAIL_LENGTH, False).otherwise(email.rlike(EMAIL_PATTERN))

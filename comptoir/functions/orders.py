@@ -15,6 +15,12 @@ STATUS_ROWS = [
     (2, "Annulée", "Commande annulée"),
     (3, "En attente", "Commande en attente"),
 ]
+# The same statuses as a refresh adds them where they are missing.
+REFRESH_STATUS_ROWS = [
+    (1, "CONFIRMEE", "Confirmée"),
+    (2, "ANNULEE", "Annulée"),
+    (3, "EN_ATTENTE", "En attente"),
+]
 
 
 def status_key(status: Column) -> Column:

@@ -19,20 +19,30 @@ ORDER_LINE_COLS = ["order_id", "customer_id", "product_id", "quantity", "order_d
                    "status", "discount_pct", "ingested_at"]
 
 
-def _version_rank(columns: list[str]):
-    """Struct whose ascending order is: earliest ingested_at, then tie-breaks with NULLs last."""
-    parts = [F.col("ingested_at").alias("ingested_at")]
+def _version_rank(columns: list[str], latest: bool = False):
+    """Struct whose ascending order is: earliest (or latest) ingested_at, then tie-breaks with NULLs last."""
+    parts = [(-F.unix_micros("ingested_at")).alias("age")] if latest else []
+    parts.append(F.col("ingested_at").alias("ingested_at"))
     for c in TIE_BREAK_COLS:
         parts += [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
     carried = [F.col(c).alias(c) for c in columns if c not in TIE_BREAK_COLS + ["ingested_at", "order_id"]]
     return F.struct(*parts, *carried)
 
 
+def _one_version(order_lines: DataFrame, latest: bool) -> DataFrame:
+    cols = order_lines.columns
+    best = order_lines.groupBy("order_id").agg(F.min(_version_rank(cols, latest)).alias("v"))
+    return best.select("order_id", *[F.col(f"v.{c}").alias(c) for c in cols if c != "order_id"])
+
+
 def first_versions(order_lines: DataFrame) -> DataFrame:
     """One row per order_id: its earliest-ingested version, deterministic on ties."""
-    cols = [c for c in order_lines.columns]
-    best = order_lines.groupBy("order_id").agg(F.min(_version_rank(cols)).alias("v"))
-    return best.select("order_id", *[F.col(f"v.{c}").alias(c) for c in cols if c != "order_id"])
+    return _one_version(order_lines, latest=False)
+
+
+def latest_versions(order_lines: DataFrame) -> DataFrame:
+    """One row per order_id: its latest-ingested version; ties are broken as for the first one."""
+    return _one_version(order_lines, latest=True)
 
 
 def version_conflicts(order_lines: DataFrame) -> DataFrame:

@@ -44,13 +44,20 @@ def data_quality_audit(spark: SparkSession, source_dir: str, output_dir: str | N
     Failing rows (key and failed fields) of each table are written under
     ``output_dir`` (default: a new folder below the checkpoint root) as
     ``failures_<table>``, and the five first failing rows per table by key as
-    ``first_failures``. Each table is read once: the counts are metrics
-    observed while its failures are written, and the examples are taken
-    from the written failures.
+    ``first_failures``.
+    """
+    summaries = audit_published(spark, audit_tables(spark, source_dir), output_dir or scratch_path(spark, "audit"))
+    return literal_table(spark, summaries, "table_name string, valid bigint, invalid bigint, total bigint")
+
+
+def audit_published(spark: SparkSession, tables: dict, output_dir: str) -> list[tuple[str, int, int, int]]:
+    """(table, valid, invalid, total) of ``{name: (frame, contract)}``, with all failures written to ``output_dir``.
+
+    Each table is read once: the counts are metrics observed while its
+    failures are written, and the examples are taken from the written failures.
     """
-    output_dir = output_dir or scratch_path(spark, "audit")
     summaries, firsts = [], []
-    for name, (df, contract) in audit_tables(spark, source_dir).items():
+    for name, (df, contract) in tables.items():
         obs = Observation(f"audit_{name}")
         audited = quality.audit(df, contract).observe(
             obs,
@@ -67,7 +74,7 @@ def data_quality_audit(spark: SparkSession, source_dir: str, output_dir: str | N
     for f in firsts[1:]:
         first = first.unionByName(f)
     write_table(first, f"{output_dir}/first_failures", name="first_failures")
-    return literal_table(spark, summaries, "table_name string, valid bigint, invalid bigint, total bigint")
+    return summaries
 
 
 def audit_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

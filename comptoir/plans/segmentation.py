@@ -56,18 +56,24 @@ def rfm_segmentation(spark: SparkSession, source_dir: str, output_dir: str | Non
     (features plus cluster, segment and name, by spend descending) and
     ``rapport_rfm.txt``. Returns the published table as read back.
     """
-    output_dir = output_dir or scratch_path(spark, "segmentation")
     rfm = build_star(spark, source_dir, as_of=as_of).rfm_features()
-    segmented = segment_customers(rfm, k=k, seed=seed, n_init=n_init).persist()
-    try:
-        write_table(segmented.select(*SEGMENT_COLUMNS), f"{output_dir}/rfm_segments", name="rfm_segments")
-        export = segmented.select(*rfm.columns, "cluster", "segment", "segment_name") \
-            .orderBy(F.col("monetary").desc(), F.col("customer_key"))
-        export_csv(export, f"{output_dir}/segmentation_rfm_clients.csv")
-        write_lines(segments.report_lines(segmented, as_of), f"{output_dir}/rapport_rfm.txt")
-    finally:
-        segmented.unpersist()
-    return spark.read.parquet(f"{output_dir}/rfm_segments")
+    return publish_segments(rfm, output_dir or scratch_path(spark, "segmentation"), k, seed, n_init, as_of)
+
+
+def publish_segments(rfm: DataFrame, output_dir: str, k: int = 4, seed: int = 42, n_init: int = 10,
+                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Segment the customers of ``rfm`` and replace the published table, CSV export and report in ``output_dir``.
+
+    Everything is computed and written elsewhere first, so a failure before
+    that leaves the segments published earlier in place.
+    """
+    segmented = materialize(segment_customers(rfm, k=k, seed=seed, n_init=n_init), "segmented")
+    write_table(segmented.select(*SEGMENT_COLUMNS), f"{output_dir}/rfm_segments", name="rfm_segments")
+    export = segmented.select(*rfm.columns, "cluster", "segment", "segment_name") \
+        .orderBy(F.col("monetary").desc(), F.col("customer_key"))
+    export_csv(export, f"{output_dir}/segmentation_rfm_clients.csv")
+    write_lines(segments.report_lines(segmented, as_of), f"{output_dir}/rapport_rfm.txt")
+    return segmented.sparkSession.read.parquet(f"{output_dir}/rfm_segments")
 
 
 def sweep(points: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10,
