@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comptoir.llm.piece_ids import PieceEncoder, byte_bpe, sentence_pieces
+from comptoir.llm.piece_ids import PieceEncoder, byte_bpe, sentence_pieces, spans
 from comptoir.llm.rows import packed, unpacked
 
-_BATCH = 1 << 20  # characters whose tokens are matched at a time, or one document
-
 
 def byte_bpe_bytes(vocabulary: str) -> list[bytes]:
     """Bytes of each token of a byte-level BPE vocabulary, in which a character stands for each byte."""
@@ -136,9 +134,7 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, sentence_piece_file: str)
         a_side, b_side = _Side(byte_bpe_bytes(vocabulary), "|"), _Side(sentence_piece_bytes(pieces), ";")
         for batch in batches:
             texts = batch["doc"].field("text")
-            size = np.cumsum(texts.fill_null("").cast(pa.binary()).to_pandas().str.len().to_numpy()) // _BATCH
-            cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
-            for low, high in zip(cuts, cuts[1:]):
+            for low, high in spans(texts, 1 << 20):
                 found = _align(texts.slice(low, high - low).to_pylist(), encoder, a_side, b_side)
                 yield pa.RecordBatch.from_pydict({"doc": batch["doc"].slice(low, high - low), **found})
 
@@ -146,6 +142,11 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, sentence_piece_file: str)
     return unpacked(rows.mapInArrow(align, StructType([*rows.schema, *added])), *added.names)
 
 
+def _parts(rows: int, size: int = 500) -> list[tuple[int, int]]:
+    """(start, length) of parts small enough for arrays of all their links."""
+    return [(low, size) for low in range(0, max(rows, 1), size)]
+
+
 def link_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Every linked pair of token ids, packed and sorted, and how often it is linked in the whole corpus.
 
@@ -155,8 +156,8 @@ def link_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            some, times = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), "<u8"), return_counts=True)
+        for some in (batch["links"].slice(*span) for batch in batches for span in _parts(batch.num_rows)):
+            some, times = np.unique(np.frombuffer(b"".join(some.to_pylist()), "<u8"), return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, some]), return_inverse=True)
             total = np.bincount(place, np.concatenate([total, times]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"pair": pairs.astype(np.int64), "times": total})
@@ -181,14 +182,17 @@ def rate_links(aligned: DataFrame, sentence_piece_file: str) -> DataFrame:
     np.maximum.at(best, pairs % size, times)
     shared = aligned.sparkSession.sparkContext.broadcast((pairs, times, times == best[pairs % size]))
 
-    @F.pandas_udf("n_best long, count_sum long")
-    def rate(links: pd.Series) -> pd.DataFrame:
+    def rate_some(links: pd.Series) -> pd.DataFrame:
         pairs, times, is_best = shared.value
         ends = np.cumsum(links.str.len().to_numpy(np.int64) // 8)
         place = np.searchsorted(pairs, np.frombuffer(b"".join(links), "<i8"))
         sums = [np.concatenate([[0], np.cumsum(value[place], dtype=np.int64)])[ends] for value in (is_best, times)]
         return pd.DataFrame({"n_best": np.diff(sums[0], prepend=0), "count_sum": np.diff(sums[1], prepend=0)})
 
+    @F.pandas_udf("n_best long, count_sum long")
+    def rate(links: pd.Series) -> pd.DataFrame:
+        return pd.concat([rate_some(links.iloc[low:low + count]) for low, count in _parts(len(links))])
+
     rated = aligned.withColumn("rated", rate("links"))
     kept = [name for name in aligned.columns if name not in ("links", "n_best", "count_sum")]
     return rated.select(*kept, "rated.n_best", "rated.count_sum")

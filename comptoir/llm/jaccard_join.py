@@ -94,8 +94,8 @@ def _describe(width: int, similar: tuple[int, int]):
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                some = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, 1000):
+                some = batch.slice(start, 1000)
                 named, nameless, seen, keys, owners = [], [], set(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
                     shingles = shingle_set(text, width)
@@ -115,7 +115,8 @@ def _describe(width: int, similar: tuple[int, int]):
                     yield _rows(*([x[0] for x in named], _DOCUMENT), *zip(*[x[1:] for x in named]))
                 owner = np.concatenate(owners)
                 key, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-                yield _rows(key, _SUBSET, owner[first], np.zeros(len(key)))
+                in_turn = np.argsort(first)  # rows of one document in a row take less room in the shuffle
+                yield _rows(key[in_turn], _SUBSET, owner[first[in_turn]], np.zeros(len(key)))
                 links = np.column_stack([owner, owner[first][which]])
                 links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
                 yield _rows(mix(links[:, 0].astype(np.uint64)), _LINK, links[:, 0], links[:, 1])

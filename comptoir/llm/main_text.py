@@ -2,11 +2,12 @@
 
 Markup is stripped first: each block element becomes a line, and parts that
 say what they are (menus, forms, adverts, scripts, comments ...) become none.
-Where the page marks its article, all lines inside the marks are kept.
-Elsewhere the text lengths of a few neighbouring lines are summed up in a
-sliding window. The sums surge where the article begins and dive to nothing
-where it ends or a list of links interrupts it; the heaviest stretch between
-such points is kept whole, with all text of the container that it lies in.
+The text lengths of a few neighbouring lines are then summed up in a sliding
+window. The sums surge where the article begins and dive to nothing where it
+ends or a list of links interrupts it; the heaviest stretch between such
+points is kept whole, with all text of the container that it lies in. Where
+the page marks its article, only marked lines have weight, and the mark is the
+container.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
 ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+MARKS = ("article", "main")
 #: Elements that are never part of the article.
 ASIDE = frozenset("""aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object script select
 style svg template textarea title video""".split())
@@ -75,17 +77,19 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            inside = any(e.tag in ("article", "main") for e in self._open)
+            inside = any(e.tag in MARKS for e in self._open)
             self.lines.append(_Line(text, self._linked, inside, tuple(e.container for e in self._open if e.container is not None)))
         self._text, self._linked = [], 0
 
     def _element(self, tag: str, attrs) -> _Element:
         self._count += 1
-        inside = any(e.tag in ("article", "main") for e in self._open)
+        inside = any(e.tag in MARKS for e in self._open)
         if tag in ASIDE or tag == "header" and not inside:
             return _Element(tag, self._count, True, "", None)
-        if tag in ("html", "body", "article", "main"):
+        if tag in ("html", "body"):
             return _Element(tag, self._count, False, "", None)
+        if tag in MARKS:
+            return _Element(tag, self._count, False, "", f"<{tag}>")
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         aside = not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", FEATURE.sub("", named))) and named not in self._shown
         return _Element(tag, self._count, False, named if aside else "", named if tag in ("div", "td") else None)
@@ -127,7 +131,7 @@ class _Lines(HTMLParser):
             return
         asides = [k for k, e in enumerate(self._open) if e.aside]
         if asides:
-            article = next((e.number for e in self._open[asides[-1]:] if e.tag in ("article", "main")), None)
+            article = next((e.number for e in self._open[asides[-1]:] if e.tag in MARKS), None)
             if article:
                 self.unseen[frozenset(self._open[k].aside for k in asides), article] += len(data.strip())
             return
@@ -135,6 +139,19 @@ class _Lines(HTMLParser):
         if any(e.tag == "a" for e in self._open):
             self._linked += len(data.strip())
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that isn't closed hides the rest of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_bogus_comment(self, i: int, report: bool = True) -> int:
+        end = super().parse_bogus_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>``, which HTML takes for a comment whatever it holds."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -163,11 +180,12 @@ def main_text(html: str | None) -> str:
 
 
 def _article(lines: list[_Line]) -> str:
-    marked = [line.text for line in lines if line.inside]
-    if marked:
-        return "\n\n".join(marked)
-    # Lines of links alone weigh nothing.
-    weight = np.array([len(line.text) * (line.linked < 0.8 * len(line.text)) for line in lines], dtype=int)
+    marked = any(line.inside for line in lines)
+    length = np.array([len(line.text) * (line.inside or not marked) for line in lines], dtype=int)
+    # Lines of links alone weigh nothing, unless nothing else is marked.
+    weight = length * np.array([line.linked < 0.8 * len(line.text) for line in lines], dtype=int)
+    if marked and not weight.any():
+        weight = length
     if not weight.any():
         return ""
     sums = np.convolve(weight, np.ones(WINDOW, dtype=int))[:len(weight)]  # of a line and those just before it
@@ -178,6 +196,9 @@ def _article(lines: list[_Line]) -> str:
     for k in best:
         places[lines[k].place] += int(weight[k])
     home = places.most_common(1)[0][0]
+    if marked:  # the outermost mark holds the article, with its lists of links
+        home = home[:next(k for k, name in enumerate(home) if name in (f"<{tag}>" for tag in MARKS)) + 1]
+        return "\n\n".join(line.text for line in lines if line.place[:len(home)] == home)
     # The page itself holds everything, so of it only what stands directly in it counts.
     near = np.array([line.place[:len(home)] == home if home else not line.place for line in lines])
     near[best] = True
@@ -186,5 +207,5 @@ def _article(lines: list[_Line]) -> str:
 
 
 def extract_main_text(html: Column) -> Column:
-    """``main_text`` of a column of pages."""
+    """``main_text`` of a column of pages; a null page has an empty text, and repeated rows have the same."""
     return F.pandas_udf(lambda pages: pd.Series([main_text(page) for page in pages], dtype=object), StringType())(html)

@@ -9,23 +9,45 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
-from itertools import chain, islice
+from collections.abc import Callable, Iterator
+from itertools import chain, compress, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: For each piece the first of its ids and their number, then the ids of all.
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _CUT = re.compile(r"(?<=\S)(?= )")
-_SPACE_RUN = re.compile(r"\0|\s ")
-
-
-def pieces(text: str) -> list[str]:
-    """A text cut before its words; an empty text is one empty piece."""
-    if "  " in text or "\n " in text or not text.replace("\n", "").isprintable() and _SPACE_RUN.search(text):
-        return _CUT.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+_NUL = "\0"
+#: White space before a space, where a text may not be cut, or a NUL, which marks the cuts.
+_ODD = _NUL + "|[\\t-\\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000] "
+
+
+def cut_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all texts in a row and the number of pieces of each; an empty text is one empty piece."""
+    odd = pc.match_substring_regex(texts, _ODD)
+    plain = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(odd)), " ", _NUL + " "), _NUL)
+    counts = np.empty(len(texts), dtype=np.int64)
+    is_odd = odd.to_numpy(zero_copy_only=False)
+    counts[~is_odd] = plain.value_lengths().to_numpy()
+    if not is_odd.any():
+        return plain.flatten(), counts
+    cut = [_CUT.split(text) for text in texts.filter(odd).to_pylist()]
+    counts[is_odd] = list(map(len, cut))
+    behind = np.argsort(np.repeat(is_odd, counts), kind="stable")  # the pieces of plain texts stand before those of odd ones
+    places = np.empty(len(behind), dtype=np.int64)
+    places[behind] = np.arange(len(behind))
+    both = pa.concat_arrays([plain.flatten(), pa.array(list(chain.from_iterable(cut)), texts.type)])
+    return both.take(pa.array(places)), counts
+
+
+def spans(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts take up about ``size`` bytes together, or hold one longer text."""
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return zip(cuts, cuts[1:])
 
 
 def _joined(ids: list, counts: list) -> Encoded:
@@ -50,14 +72,14 @@ def byte_bpe(vocabulary: str, special: bool = True) -> Callable[[list[str]], Enc
 
     def encode(new: list[str]) -> Encoded:
         """Words are encoded in one long text, which is faster, and cut apart by their bytes."""
-        is_word = np.fromiter((w[:1] == " " and w.isprintable() and " " not in w[1:] for w in new), bool, len(new))
-        words = [w for w, plain in zip(new, is_word) if plain]
-        rest = [one.ids for one in tokenizer.encode_batch_fast([w for w, plain in zip(new, is_word) if not plain],
-                                                               add_special_tokens=False)]
+        is_word = np.fromiter((w[:1] == " " and w.isprintable() and w.rfind(" ") == 0 for w in new), bool, len(new))
+        words = list(compress(new, is_word))
+        rest = [one.ids for one in tokenizer.encode_batch_fast(list(compress(new, ~is_word)), add_special_tokens=False)]
         texts = ["".join(words[low:low + 2000]) for low in range(0, len(words), 2000)]
         found = [np.array(one.ids, dtype=np.uint32) for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
-        ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
+        sizes = pc.binary_length(pa.array(words, pa.large_string())).to_numpy()
+        ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum(sizes)) + 1
         starts, lengths, others = _joined(rest, list(map(len, rest)))
         first, count = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
         first[is_word], count[is_word] = np.concatenate([[0], ends])[:-1], np.diff(ends, prepend=0)
@@ -105,14 +127,16 @@ class PieceEncoder:
         self._count = [np.zeros(0, np.int64) for _ in encoders]
         self._ids = [np.zeros(0, np.uint32) for _ in encoders]
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str] | pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each encoder the ids of all texts in a row and the number of ids of each text."""
-        cut = [pieces(text) for text in texts]
-        found = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        flat, cuts = cut_texts(texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string()))
+        distinct = flat.dictionary_encode()
+        numbers = np.fromiter(map(self._numbers.__getitem__, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
+        found = numbers[distinct.indices.to_numpy()]
         if self._numbers.new:
             self._add(self._numbers.new)
             self._numbers.new = []
-        last = np.cumsum(list(map(len, cut)), dtype=np.int64)
+        last = np.cumsum(cuts)
         result = []
         for first, count, ids in zip(self._first, self._count, self._ids):
             lengths = count[found]

@@ -31,7 +31,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", decontamination.words_hit(F.col("leaks")).alias("n_hit"),
         F.array_sort(F.array_distinct(F.col("leaks.window"))).alias("leaked")), "leaks")
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return (found.join(decontamination.leaked_items(found, benchmark), "leaked", "left")
+    leaks = F.size("leaked") > 0  # clean documents have nothing to look up
+    named = found.where(leaks).join(decontamination.leaked_items(found, benchmark), "leaked", "left")
+    return (named.unionByName(found.where(~leaks), allowMissingColumns=True)
             .select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))

@@ -11,11 +11,9 @@ decompresses only the frames of the documents it is asked for.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.llm.piece_ids import PieceEncoder, byte_bpe, spans
 from comptoir.session import materialize, scratch_path
 
 END = (0).to_bytes(4, "little")  # the id that closes each document
@@ -36,46 +35,6 @@ _SKIPPED, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1  # magic n
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("frame", "<u4"), ("offset", "<u4"), ("count", "<u4")])
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
-
-    Such a tokenizer never joins a character with white space behind it, so a
-    text may be cut there and the ids of the pieces put together.
-    """
-
-    _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-    _HELD = 1_000_000  # words kept, about 250 MB
-
-    def __init__(self, vocabulary: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
-        if "  " in text or "\n " in text or not text.isprintable() and re.search(r"\0|\s ", text):
-            return self._PIECE.findall(text)
-        return text.replace(" ", "\0 ").split("\0")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [self._pieces(text) for text in texts]
-        if len(self._known) > self._HELD:
-            self._known.clear()
-        new = list(set().union(*pieces).difference(self._known))
-        for word, one in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(one.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, some)) for some in pieces]
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that words known from earlier tasks stay known."""
-    return WordEncoder(vocabulary)
-
-
 class TokenFileWriter:
     """Writes one file; add documents in their order, then close."""
 
@@ -153,9 +112,10 @@ class TokenFile:
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
     """Encode every document and write the files; returns (shard, path, documents, ids, first_id), one row for each.
 
-    Null texts are empty, and each document ends with the id 0. Rows that
-    repeat an id are all written, in the order of their texts; a null id is
-    written as -1 at the start. ``folder`` must be shared by all executors;
+    Ids are those that the tokenizers library gives for a whole text, so a
+    special token's string becomes that token. Null texts are empty, and each
+    document ends with the id 0. Rows that repeat an id are all written, in the
+    order of their texts; a null id is written as -1 at the start. ``folder`` must be shared by all executors;
     by default it is a new one below the checkpoint folder. A task that runs
     twice writes the same file again under its name.
     """
@@ -165,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
         vocabulary = spark.sparkContext.broadcast(file.read())  # a vocabulary does not grow with the corpus
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _encoder(vocabulary.value), 0
+        encoder, written = PieceEncoder(byte_bpe(vocabulary.value)), 0
         target, root = fs.FileSystem.from_uri(folder)
         target.create_dir(root, recursive=True)
         shard = TaskContext.get().partitionId()
@@ -173,11 +133,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
         with target.open_output_stream(part, compression=None) as sink:
             writer = TokenFileWriter(sink)
             for batch in batches:
-                for start in range(0, batch.num_rows, 64):
-                    some = batch.slice(start, 64)
-                    for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
-                        writer.add(doc_id, ids + END)
-                        written += 1
+                for low, high in spans(batch["text"]):
+                    (ids, counts), = encoder.encode(batch["text"].slice(low, high - low))
+                    ends = np.cumsum(counts).tolist()
+                    for doc_id, start, end in zip(batch["doc_id"].slice(low, high - low).to_pylist(), [0, *ends], ends):
+                        writer.add(doc_id, ids[start:end].tobytes() + END)
+                written += batch.num_rows
             writer.close()
         target.move(part, name)
         row = {"shard": [shard], "path": [f"{folder}/tokens-{shard:06d}.zst"], "documents": [written], "ids": [writer.ids]}

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from comptoir.llm.components import components
 from comptoir.session import materialize
 
-BLOCKS, CODEWORDS = 4, 16
-#: Independent codes. With 32 of them, 99.7 % of the pairs at a cosine of 0.93 share a filter, in 64 dimensions.
-CODES = 32
+BLOCKS, CODEWORDS = 2, 16
+#: Independent codes. With 10 of them, 99.7 % of the pairs at a cosine of 0.93 share a filter, in 64 dimensions.
+CODES = 10
 #: Least cosine with a filter's direction, in standard deviations of a random vector's.
-CAP = 4.2
+CAP = 3.1
 #: Members of one filter that are measured at once; larger filters are cut up and the parts meet in pairs.
 PART = 2_000
 
@@ -64,8 +64,8 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _units(vectors: pd.Series) -> np.ndarray:
-    found = np.stack(vectors.to_numpy()).astype(np.float64)
+def _units(vectors: np.ndarray) -> np.ndarray:
+    found = vectors.astype(np.float64)
     found /= np.abs(found).max(axis=1, keepdims=True)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
@@ -75,20 +75,34 @@ def _codes(length: int) -> list[ProductCode]:
     return [ProductCode(length, seed) for seed in range(CODES)]
 
 
-def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each vector and filter, with all filters of the vector in order."""
+def _in_filters(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some vectors of one length, then (row, filter) of all filters that they lie in, in order."""
     for batch in batches:
-        for length, some in batch.groupby(batch["embedding"].str.len()):
-            units, rows, filters = _units(some["embedding"]), [], []
-            for number, code in enumerate(_codes(length)):
-                row, found = code.filters(units)
-                rows.append(row)
-                filters.append(found + number * CODEWORDS**BLOCKS)
-            row, found = np.concatenate(rows), np.concatenate(filters)
-            order = np.lexsort([found, row])
-            row, found = row[order], found[order]
-            own = np.split(found, np.searchsorted(row, np.arange(1, len(some))))
-            yield some.assign(filters=own).iloc[row].assign(filter=found)
+        for start in range(0, len(batch), 500):
+            slice_ = batch.iloc[start:start + 500]
+            for length, some in slice_.groupby(slice_["embedding"].str.len()):
+                vectors = np.stack(some["embedding"].to_numpy())
+                units = _units(vectors)
+                placed = [code.filters(units) for code in _codes(length)]
+                row = np.concatenate([row for row, _ in placed])
+                found = np.concatenate([found + number * CODEWORDS**BLOCKS for number, (_, found) in enumerate(placed)])
+                order = np.lexsort([found, row])
+                yield some, vectors, row[order], found[order]
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number of vectors in each filter, for some of them at a time."""
+    for some, vectors, row, found in _in_filters(batches):
+        cells = pd.DataFrame({"label": some["label"].to_numpy()[row], "length": vectors.shape[1], "filter": found})
+        yield cells.groupby(["label", "length", "filter"]).size().reset_index(name="members")
+
+
+def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each vector and filter; the vector and all its filters are packed, since this is most of what is shuffled."""
+    for some, vectors, row, found in _in_filters(batches):
+        own = [part.astype("<i4").tobytes() for part in np.split(found, np.searchsorted(row, np.arange(1, len(some))))]
+        yield pd.DataFrame({"label": some["label"], "vec_id": some["vec_id"], "copies": some["copies"], "length": vectors.shape[1],
+                            "vector": [v.tobytes() for v in vectors], "filters": own}).iloc[row].assign(filter=found)
 
 
 def _smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -110,13 +124,14 @@ def _linked(group: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     A pair counts only in the smallest filter that both of its vectors lie in.
     ``least`` is the smallest id reached along these pairs, so that no link is lost.
     """
-    units, ids, part = _units(group["embedding"]), group["vec_id"].to_numpy(), group["own"].to_numpy()
+    vectors = np.frombuffer(b"".join(group["vector"]), f"<f{len(group['vector'].iat[0]) // group['length'].iat[0]}")
+    units, ids, part = _units(vectors.reshape(len(group), -1)), group["vec_id"].to_numpy(), group["own"].to_numpy()
     near = units @ units.T >= least_cosine
     np.fill_diagonal(near, False)
     if group["low"].iat[0] != group["high"].iat[0]:
         near &= part[:, None] != part[None, :]
     if near.any():
-        earlier = [np.asarray(f)[np.asarray(f) < group["filter"].iat[0]] for f in group["filters"]]
+        earlier = [own[own < group["filter"].iat[0]] for own in (np.frombuffer(f, "<i4") for f in group["filters"])]
         value, which = np.unique(np.concatenate(earlier), return_inverse=True)
         held = np.zeros((len(ids), len(value)), dtype=np.float32)
         held[np.repeat(np.arange(len(ids)), [len(e) for e in earlier]), which] = 1
@@ -168,16 +183,17 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
     often as they occur. Filters find nearly all pairs, not provably all;
     nothing below the threshold is linked.
     """
+    numbers = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("embedding"),
+                          F.col("embedding").cast(numbers).alias("embedding"),
                           F.col("label").cast("string").alias("label"))
     usable = _usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     distinct = materialize(rows.where(usable).groupBy("label", "embedding")
                            .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    placed = distinct.mapInPandas(_place, "label string, embedding array<double>, vec_id long, copies long, "
-                                          "filters array<int>, filter int").withColumn("length", F.size("embedding"))
     cell = ["label", "length", "filter"]
-    large = (placed.groupBy(*cell).agg(F.ceil(F.count("*") / PART).alias("parts")).where("parts > 1"))
+    placed = distinct.mapInPandas(_place, "label string, vec_id long, copies long, length int, vector binary, filters binary, filter int")
+    large = (distinct.mapInPandas(_count, "label string, length int, filter int, members long")
+             .groupBy(*cell).agg(F.ceil(F.sum("members") / PART).alias("parts")).where("parts > 1"))
     own = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
     met = (placed.join(large, cell, "left").withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))

@@ -26,7 +26,7 @@ def made_up_texts(seed: int = 3, count: int = 120) -> list:
         edited = texts[k].split()
         edited[draw.randrange(len(edited))] = "Edited"
         texts += [texts[k], " ".join(edited), texts[k + 1] + "\n" + passage, passage + " " + texts[k + 2]]
-    return texts + [None, "", " \n", "one", "ONE", "a b c", "ha " * 300, "x" * 2000, " ".join(draw.choices(words, k=20_000))]
+    return texts + [None, "", " \n", "a <|endoftext|> b", "one", "ONE", "a b c", "ha " * 300, "x" * 2000, " ".join(draw.choices(words, k=20_000))]
 
 
 @pytest.fixture(scope="module")
@@ -176,14 +176,6 @@ def test_token_files_round_trip(corpus, tmp_path):
         assert [d for d, _, _ in one.read([3, 0])] == [0, 3]
 
 
-@pytest.mark.parametrize("text", ["a  b", "a\t  b", " lead", "trail ", "a\x1c b", "!\x1c b", "a  b\n\n c", "\x00 a", "it's 12 ok?!", "<|endoftext|>"])
-def test_words_encode_as_in_their_text(text):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = token_files.WordEncoder(file.read())
-    whole = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-    assert encoder.encode([text]) == [np.array(whole, "<u4").tobytes()]
-
-
 def test_quality_on_unseen_documents(spark):
     draw = random.Random(1)
     good = lambda: " ".join(draw.choices(["the", "house", "walks", "green.", "And", "reads", "over"], k=60))

@@ -50,6 +50,16 @@ def test_main_text_of_an_article_in_parts():
     assert main_text(f"<article><p>The first part.</p></article>{between}<article>The second.</article>") == "The first part.\n\nThe second."
 
 
+def test_main_text_skips_broken_marks():
+    assert main_text("<p>Before <![foo[ x ]]>and after.</p><!-- never closed <p>Hidden</p>") == "Before and after."
+    assert main_text("<p>a<![if !IE]>b<![endif]>c</p><!") == "abc"
+
+
+def test_main_text_is_the_same_without_the_article_mark():
+    body = "<nav><a>Home</a></nav><article><h1>Head</h1><p>The first paragraph.</p><p>And the second.</p></article><div><a>More</a></div>"
+    assert main_text(body) == main_text(body.replace("article", "div")) == "Head\n\nThe first paragraph.\n\nAnd the second."
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, copied = "é" * 150_000, "<p>" + "x" * 1200
     pages = {1: long, 2: copied, 3: "", 4: None, 5: copied, 6: "short", 7: "short", 8: copied}

@@ -30,7 +30,7 @@ def odd_texts(count: int, longest: int = 30) -> list[str]:
 def folder(spark, tmp_path_factory):
     """A folder whose documents have odd, null, empty and repeated texts."""
     path = str(tmp_path_factory.mktemp("corpus"))
-    texts = [*odd_texts(300), None, "", "x" * 3000, *["the walk to New York"] * 120, *["New York, the walk"] * 80]
+    texts = [*odd_texts(300), None, "", "x" * 3000, "a  b\n\n c", "it's 12 ok?!", *["the walk to New York"] * 120, *["New York, the walk"] * 80]
     rows = [(k, text, [None, "en", "fr"][k % 3]) for k, text in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{path}/documents.parquet")
     return path
