@@ -130,11 +130,11 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, sentence_piece_file: str)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, pieces = shared.value
-        encoder = PieceEncoder(byte_bpe(vocabulary, special=False), sentence_pieces(pieces))
+        encoder = PieceEncoder(byte_bpe(vocabulary, special=False), sentence_pieces(pieces), held=32 << 20)
         a_side, b_side = _Side(byte_bpe_bytes(vocabulary), "|"), _Side(sentence_piece_bytes(pieces), ";")
         for batch in batches:
             texts = batch["doc"].field("text")
-            for low, high in spans(texts, 1 << 20):
+            for low, high in spans(texts, 1 << 19):
                 found = _align(texts.slice(low, high - low).to_pylist(), encoder, a_side, b_side)
                 yield pa.RecordBatch.from_pydict({"doc": batch["doc"].slice(low, high - low), **found})
 

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.llm.bitmaps import BITS, bitmap, is_set
 from comptoir.llm.shingles import mix
 from comptoir.llm.words import lower_ascii
 from comptoir.session import materialize
@@ -30,7 +31,6 @@ _STOPS = ".,;:!?\n\v\f\r"
 #: ASCII letters in lower case and every end of a piece as a full stop.
 _PLAIN = bytes(ord(".") if chr(b) in _STOPS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ID = 8  # bytes of a word id
-_SIEVE_BITS = 1 << 26  # 8 MB
 _SEED = 42  # of Spark's xxhash64
 _STOP = np.uint64(xxhash.xxh64_intdigest(b".", _SEED))  # stands between pieces
 HELD = 1_000_000  # phrases a task counts in memory, about 200 MB
@@ -89,7 +89,7 @@ def _places(language: np.uint64, ids: np.ndarray) -> np.ndarray:
     total = np.full(len(ids), language, dtype=np.uint64)
     for column in ids.T:
         total = mix(total * np.uint64(0x9E3779B97F4A7C15) + column)
-    return total % np.uint64(_SIEVE_BITS)
+    return total % np.uint64(BITS)
 
 
 def _language_key(language: str) -> np.uint64:
@@ -103,14 +103,9 @@ def sieve(phrases: DataFrame) -> np.ndarray:
             rows = batch.to_pandas()
             for (language, _), some in rows.groupby(["lang", rows["phrase"].str.len()])["phrase"]:
                 ids = np.frombuffer(b"".join(some), ">u8").reshape(len(some), -1).astype(np.uint64)
-                yield pa.RecordBatch.from_pydict({"bit": _places(_language_key(language), ids).astype(np.int64) + 1})
+                yield pa.RecordBatch.from_pydict({"bit": _places(_language_key(language), ids).astype(np.int64)})
 
-    bits = phrases.select("lang", "phrase").mapInArrow(place, "bit long")  # the bitmap functions count from 1
-    parts = bits.groupBy(F.bitmap_bucket_number("bit")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")))
-    whole = np.zeros(_SIEVE_BITS // 8, dtype=np.uint8)
-    for part, bitmap in parts.toLocalIterator():
-        whole[(part - 1) * len(bitmap):part * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
-    return whole
+    return bitmap(phrases.select("lang", "phrase").mapInArrow(place, "bit long"))
 
 
 def _phrases(text: bytes, language: np.uint64, known: np.ndarray, base: int, widths: range) -> Iterator[list[bytes]]:
@@ -120,9 +115,7 @@ def _phrases(text: bytes, language: np.uint64, known: np.ndarray, base: int, wid
     if len(ids) < base:
         return
     part = np.lib.stride_tricks.sliding_window_view(ids, base)
-    place = _places(language, part)
-    good = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    good &= (part != _STOP).all(axis=1)
+    good = is_set(known, _places(language, part)) & (part != _STOP).all(axis=1)
     for width in widths:
         parts = width - base + 1
         if len(good) >= parts:
@@ -131,13 +124,13 @@ def _phrases(text: bytes, language: np.uint64, known: np.ndarray, base: int, wid
             yield rows.view(f"V{_ID * width}").ravel().tolist()
 
 
-def count_phrases(texts: DataFrame, known: np.ndarray, base: int, widths: range, held: int) -> DataFrame:
+def count_phrases(texts: DataFrame, known: np.ndarray, base: int, widths: range, in_memory: int) -> DataFrame:
     """(lang, phrase, times) for the phrases of (lang, text) rows whose parts of ``base`` words are in the bitmap ``known``."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
-        in_memory = 0
+        counted = 0
 
         def runs() -> Iterator[pa.RecordBatch]:
             for language, trie in tries.items():
@@ -154,10 +147,10 @@ def count_phrases(texts: DataFrame, known: np.ndarray, base: int, widths: range,
                 for language, some in by_language.items():
                     trie = tries.setdefault(language, PhraseTrie())
                     for phrases in _phrases(b".".join(some), _language_key(language), shared.value, base, widths):
-                        in_memory += trie.add(phrases)
-                        if in_memory > held:
+                        counted += trie.add(phrases)
+                        if counted > in_memory:
                             yield from runs()
-                            tries, in_memory = {language: (trie := PhraseTrie())}, 0
+                            tries, counted = {language: (trie := PhraseTrie())}, 0
         yield from runs()
 
     return (texts.mapInArrow(count, "lang string, phrase binary, times long")
@@ -169,14 +162,14 @@ def _part(first: Column | int, words: Column | int) -> Column:
     return F.col("phrase").substr(F.lit(first) * _ID + 1, F.lit(words) * _ID)
 
 
-def mine_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST, held: int = HELD) -> DataFrame:
+def mine_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST, in_memory: int = HELD) -> DataFrame:
     """Phrases of 2 to ``longest`` words of ``docs`` (text, lang), and how much their parts belong together.
 
     Texts are lower-cased in ASCII and end a phrase at . , ; : ! ? and line
     ends; other words stand between spaces and tabs. Each language counts for
     itself, a null one as ``und``; null and empty texts hold nothing, and
     repeated rows count each time. A phrase must occur ``least`` times and not
-    always within the same longer one. ``held`` bounds the phrases that a task
+    always within the same longer one. ``in_memory`` bounds the phrases that a task
     counts in memory.
 
     Returns lang, phrase, a (its occurrences), l and r (those of its two parts,
@@ -193,8 +186,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST, held
     words = words.where(F.col("times") >= least).withColumn(
         "phrase", F.unhex(F.lpad(F.hex(F.xxhash64("word")), 2 * _ID, "0")))
     frequent = lambda counted, name: materialize(counted.where(F.col("times") >= least), name)
-    pairs = frequent(count_phrases(texts, sieve(words), 1, range(2, 3), held), "pairs")
-    longer = frequent(count_phrases(texts, sieve(pairs), 2, range(3, longest + 1), held), "phrases")
+    pairs = frequent(count_phrases(texts, sieve(words), 1, range(2, 3), in_memory), "pairs")
+    longer = frequent(count_phrases(texts, sieve(pairs), 2, range(3, longest + 1), in_memory), "phrases")
     counted = pairs.unionByName(longer)
 
     # A phrase within a longer one is also within that one's part with one more word, which is as frequent or more.

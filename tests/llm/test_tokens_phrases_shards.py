@@ -137,7 +137,7 @@ def test_phrases_match_a_count_of_everything(spark, held):
     rows = [(draw.choice(["en", None, "fr", ""]), text()) for _ in range(800)] + [("en", None), ("xx", ""), ("en", "the end")]
     docs = spark.createDataFrame(rows, "lang string, text string")
     expected = counted_phrases(rows, 20)
-    mined = collocations.mine_phrases(docs, 20, held=held)
+    mined = collocations.mine_phrases(docs, 20, in_memory=held)
     assert {(r["lang"], r["phrase"]): (r["a"], r["l"], r["r"], r["n"], r["score"]) for r in mined.collect()} == expected
     best = {(r["lang"], r["rank"]): r["phrase"] for r in collocations.best_phrases(mined, 5).collect()}
     for language in ("en", "und", "fr", ""):
