@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.bitmaps import BITS, bitmap, is_set
@@ -194,10 +194,6 @@ def _link_blocks(similar: tuple[int, int]):
     return link
 
 
-def _place(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(BITS))
-
-
 def near_duplicates(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int] = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -227,15 +223,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int
             yield batch.assign(shingles=sets)
 
     # Most documents are like no other; their texts needn't be shuffled for the join.
-    clustered = docs.sparkSession.sparkContext.broadcast(bitmap(members.select(_place(F.col("node")).alias("bit"))))
-
-    def in_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(is_set(clustered.value, batch["bit"].to_numpy()))).select(["doc_id", "text"])
-
-    some = (texts.where("doc_id is not null").withColumn("bit", _place(F.col("doc_id")))
-            .mapInArrow(in_clusters, "doc_id long, text string"))
-    sets = (compressed(some).join(members, F.col("doc_id") == F.col("node"))
+    clustered = docs.sparkSession.sparkContext.broadcast(bitmap(members.select(F.pmod("node", F.lit(BITS)).alias("bit"))))
+    some = compressed(texts.where("doc_id is not null"), lambda ids: is_set(clustered.value, np.mod(ids, BITS)))
+    sets = (some.join(members, F.col("doc_id") == F.col("node"))
             .select("doc_id", "component", "blocks", "text")
             .mapInPandas(shingled, "doc_id long, component long, blocks long, shingles array<long>"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
