@@ -18,7 +18,6 @@ from comptoir.functions import money
 from comptoir.functions.customers import sales_region
 from comptoir.functions.money import price_tier
 from comptoir.functions.orders import status_key
-from comptoir.operators import facts
 from comptoir.operators.rfm import CONFIRMED_KEY, confirmed_facts
 from comptoir.session import materialize
 from comptoir.sources.schemas import TOTAL_MONEY
@@ -111,12 +110,13 @@ def dashboard(orders: DataFrame, products: DataFrame, customers: DataFrame) -> D
     values. Orders are first summed per month, tier and customer: only these
     rows are repeated for the subtotals, where buyers are counted exactly.
     """
-    priced = facts.order_amounts(orders, products.select("product_id", "price", "unit_cost"))
-    tiers = products.select("product_id", price_tier(F.col("price")).alias("price_tier"))
-    per_buyer = (priced.filter(F.col("status_key") == CONFIRMED_KEY).join(tiers, "product_id", "left")
-                 .groupBy((F.col("date_key") / 100).cast("int").alias("order_month"), "price_tier", "customer_id")
+    catalogue = products.select("product_id", "price", "unit_cost", price_tier(F.col("price")).alias("price_tier"))
+    net, margin = money.order_amounts(F.col("quantity"), F.col("price"), F.col("discount_pct"), F.col("unit_cost"))
+    month = F.year("order_date") * 100 + F.month("order_date")
+    per_buyer = (orders.filter(status_key(F.col("status")) == CONFIRMED_KEY).join(catalogue, "product_id", "left")
+                 .groupBy(month.alias("order_month"), "price_tier", "customer_id")
                  .agg(F.count(F.lit(1)).alias("orders"), _units().alias("units"),
-                      F.sum("net_amount").alias("net_amount"), F.sum("margin").alias("margin")))
+                      F.sum(net).alias("net_amount"), F.sum(margin).alias("margin")))
     regions = customers.select("customer_id", F.col("customer_id").alias("buyer"), sales_region(F.col("city")).alias("sales_region"))
     flags = {"all_months": "order_month", "all_regions": "sales_region", "all_tiers": "price_tier"}
     orders_to_margin = _totals()
@@ -195,13 +195,11 @@ def approx_buyers_by_month(orders: DataFrame, dim_date: DataFrame, customers: Da
     semi-join on the customer ids).
     """
     known = confirmed_facts(orders).join(customers.select("customer_id"), "customer_id", "left_semi")
-    per_day = (known.groupBy("date_key")
-               .agg(F.count(F.lit(1)).alias("orders"),
-                    F.hll_sketch_agg("customer_id", 17).alias("sketch")))
-    return (per_day.join(F.broadcast(dim_date.select("date_key", "year", "month")), "date_key")
+    # The calendar is joined first, so that a task holds a sketch for each month and not for each day.
+    return (known.join(F.broadcast(dim_date.select("date_key", "year", "month")), "date_key")
             .groupBy("year", "month")
-            .agg(F.sum("orders").cast("long").alias("orders"),
-                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("buyers")))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 17)).cast("long").alias("buyers")))
 
 
 def revenue_by_region_and_tenure(dim_customer: DataFrame, rfm: DataFrame) -> DataFrame:

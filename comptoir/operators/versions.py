@@ -29,9 +29,9 @@ def _version_rank(columns: list[str], latest: bool = False):
     return F.struct(*parts, *carried)
 
 
-def _one_version(order_lines: DataFrame, latest: bool) -> DataFrame:
+def _one_version(order_lines: DataFrame, latest: bool, *keys: str) -> DataFrame:
     cols = order_lines.columns
-    best = order_lines.groupBy("order_id").agg(F.min(_version_rank(cols, latest)).alias("v"))
+    best = order_lines.groupBy("order_id", *keys).agg(F.min(_version_rank(cols, latest)).alias("v"))
     return best.select("order_id", *[F.col(f"v.{c}").alias(c) for c in cols if c != "order_id"])
 
 
@@ -45,6 +45,11 @@ def latest_versions(order_lines: DataFrame) -> DataFrame:
     return _one_version(order_lines, latest=True)
 
 
+def all_versions(order_lines: DataFrame) -> DataFrame:
+    """One row per order_id and ingested_at, so that an order has one version at any instant; ties as for the first one."""
+    return _one_version(order_lines, False, "ingested_at")
+
+
 def version_conflicts(order_lines: DataFrame) -> DataFrame:
     """Orders delivered with at least two distinct value combinations.
 

@@ -259,7 +259,7 @@ def test_silhouette_with_many_blocks_equals_brute_force(spark):
     rows = [(i, float(p[0]), float(p[1]), float(p[2]), int(c)) for i, (p, c) in enumerate(zip(pts, lab))]
     df = spark.createDataFrame(rows, "customer_key long, z_recency double, z_frequency double, z_monetary double, "
                                      "cluster int")
-    scores = clustering.silhouette_scores(df, df, block_size=50).toPandas().sort_values("customer_key")
+    scores = clustering.silhouette_scores(df, block_size=50).toPandas().sort_values("customer_key")
     assert len(scores) == n
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(2))
     expected = []
