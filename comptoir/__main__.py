@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from comptoir.plans import profiling, quality, sales, segmentation, segments, tables, warehouse
+from comptoir.plans import campaigns, closing, profiling, quality, sales, segmentation, segments, tables, warehouse
 from comptoir.streaming import orders
 
 JOBS = {
@@ -21,7 +21,9 @@ JOBS = {
         "monthly_revenue", "revenue_by_price_tier", "revenue_by_region_and_tenure", "weekday_sales",
         "status_mix_by_month", "top_products_by_margin", "loss_making_products", "average_basket",
         "favourite_category", "approx_buyers_by_month", "customers_by_spend", "top_customers",
-        "cohort_retention"]},
+        "cohort_retention", "dashboard_sales", "product_affinity"]},
+    "month_close_changes": closing.month_close_changes,
+    "campaign_lists": campaigns.campaign_lists,
     **{name: getattr(profiling, name) for name in [
         "describe_features", "describe_features_approx", "feature_null_counts", "feature_histograms",
         "standardize_features", "rfm_outliers_zscore", "rfm_outliers_iqr", "rfm_scores"]},

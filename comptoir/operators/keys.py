@@ -35,11 +35,6 @@ def quantile_points(df: DataFrame, lead: Column, ranges: int) -> list[float]:
     return [float(v) for v in values if v is not None]
 
 
-def range_splits(df: DataFrame, lead: Column, ranges: int) -> list[float]:
-    """Distinct approximate quantile split points of ``lead`` for ``ranges`` ranges."""
-    return sorted(set(quantile_points(df, lead, ranges)))
-
-
 def _with_bucket(df: DataFrame, lead: Column, second: Column | None, splits: list[float],
                  sub_splits: dict[float, list[float]]) -> DataFrame:
     """``df`` plus the range id of each row, heavy ties of the lead split again on the second column.
