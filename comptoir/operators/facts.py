@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions import dates, money
 from comptoir.functions.orders import status_key
-from comptoir.operators.keys import assign_dense_keys
+from comptoir.operators.keys import number_rows
 from comptoir.operators.versions import first_versions
 from comptoir.sources import schemas
 
@@ -63,7 +63,7 @@ def order_amounts(orders: DataFrame, products: DataFrame, null_policy: str = "pe
 
 def order_facts_unkeyed(orders: DataFrame, dim_customer: DataFrame, products_keyed: DataFrame,
                         null_policy: str = "per_operand") -> DataFrame:
-    """Fact rows for already de-duplicated ``orders``, without ``fact_key``.
+    """Fact rows for already de-duplicated ``orders``; ``fact_key`` is kept if they have one.
 
     ``products_keyed`` has product_id, product_key, price and unit_cost
     (see :func:`product_lookup`). Lookups are left joins, so an unknown or
@@ -73,15 +73,17 @@ def order_facts_unkeyed(orders: DataFrame, dim_customer: DataFrame, products_key
     joined = (orders
               .join(cust_keys, "customer_id", "left")
               .join(products_keyed, "product_id", "left"))
-    return _priced(joined, null_policy, ["customer_key", "product_key"])
+    return _priced(joined, null_policy, ["customer_key", "product_key", *{"fact_key"}.intersection(orders.columns)])
 
 
 def fact_orders(order_lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                 products: DataFrame, null_policy: str = "per_operand", start_after: int = 0) -> DataFrame:
     """Order fact table: first-ingested version of each order, keyed by ascending order_id."""
-    orders = first_versions(order_lines)
-    unkeyed = order_facts_unkeyed(orders, dim_customer, product_lookup(dim_product, products), null_policy)
-    # Ranges are sized from the log's order ids alone, not from the joined facts.
-    ids = order_lines.select("order_id").distinct()
-    keyed = assign_dense_keys(unkeyed, "order_id", "fact_key", start_after=start_after, keys=ids)
-    return keyed.select(*schemas.FACT_ORDERS.fieldNames())
+    return keyed_facts(first_versions(order_lines), dim_customer, product_lookup(dim_product, products), null_policy, start_after)
+
+
+def keyed_facts(orders: DataFrame, dim_customer: DataFrame, products_keyed: DataFrame,
+                null_policy: str = "per_operand", start_after: int = 0) -> DataFrame:
+    """Facts of de-duplicated ``orders``, numbered by ascending order_id before any dimension is joined."""
+    numbered = number_rows(orders.drop("ingested_at"), "order_id", "fact_key", start_after)
+    return order_facts_unkeyed(numbered, dim_customer, products_keyed, null_policy).select(*schemas.FACT_ORDERS.fieldNames())

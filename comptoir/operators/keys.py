@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.session import materialize
+
 _BUCKET = "__key_range"
 _ROW = "__key_row"
 _LEAD = "__key_lead"
@@ -114,3 +116,23 @@ def assign_dense_keys(df: DataFrame, order_col: str | list[str], key_col: str, s
     key = (F.lit(start_after) + F.coalesce(F.col("__offset"), F.lit(0)) + F.col(_ROW)).cast("long")
     cols = [c for c in df.columns if c != key_col]
     return keyed.select(key.alias(key_col), *cols)
+
+
+def number_rows(df: DataFrame, order_col: str, key_col: str, start_after: int = 0) -> DataFrame:
+    """Add ``key_col`` = ``start_after + 1 .. start_after + n`` in the order of ``order_col``, in one shuffle.
+
+    For tables whose plan is costly to run again: the rows are range-partitioned
+    and written once with their place (part and row within it), and a key is
+    that row number plus the rows of all parts before. ``order_col`` must be
+    unique and not NULL.
+    """
+    placed = materialize(df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+                         .withColumn(_ROW, F.monotonically_increasing_id()), "numbered-rows")
+    # monotonically_increasing_id holds the part above bit 33 and the row within it below.
+    part, row = F.shiftright(_ROW, 33), F.col(_ROW).bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(part.alias(_BUCKET)).count()
+               .select(_BUCKET, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset")))
+    key = F.lit(start_after + 1).cast("long") + F.col("__offset") + row
+    return placed.withColumn(_BUCKET, part).join(F.broadcast(offsets), _BUCKET).select(
+        key.alias(key_col), *[c for c in df.columns if c != key_col])

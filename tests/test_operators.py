@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from comptoir.operators import clustering, constraints, quality, stats, versions
-from comptoir.operators.keys import assign_dense_keys
+from comptoir.operators.keys import assign_dense_keys, number_rows
 
 ORDER_SCHEMA = ("order_id long, customer_id long, product_id long, quantity int, order_date date, status string, "
                 "discount_pct decimal(5,2), ingested_at timestamp")
@@ -269,3 +269,11 @@ def test_silhouette_with_many_blocks_equals_brute_force(spark):
         b = min(d[i, lab == c].mean() for c in range(3) if c != lab[i])
         expected.append((b - a) / max(a, b))
     assert np.allclose(scores["s"].to_numpy(), np.array(expected), atol=1e-12)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5000])
+def test_rows_are_numbered_in_order_over_all_parts(spark, rows):
+    ids = spark.range(rows).select((F.col("id") * 7 - 900).alias("id"), F.lit("x").alias("count"))
+    got = number_rows(ids.repartition(5), "id", "k", start_after=10)
+    assert got.columns == ["k", "id", "count"]
+    assert sorted((r["id"], r["k"]) for r in got.collect()) == [(i * 7 - 900, 11 + i) for i in range(rows)]
