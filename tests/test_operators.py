@@ -277,3 +277,9 @@ def test_rows_are_numbered_in_order_over_all_parts(spark, rows):
     got = number_rows(ids.repartition(5), "id", "k", start_after=10)
     assert got.columns == ["k", "id", "count"]
     assert sorted((r["id"], r["k"]) for r in got.collect()) == [(i * 7 - 900, 11 + i) for i in range(rows)]
+
+
+def test_silhouette_sends_a_point_once_for_each_of_few_blocks():
+    assert clustering.block_count(100) == 1
+    assert clustering.block_count(1_500_000) == 24
+    assert clustering.block_count(9_000_000) == 35
