@@ -42,8 +42,8 @@ def segment_customers(rfm: DataFrame, k: int = 4, seed: int = 42, n_init: int =
     """Every customer with cluster, segment (0 = highest mean spend) and segment_name."""
     points = points if points is not None else scaled_points(rfm)
     require_points(points, k)
-    model, _ = clustering.kmeans_fit(points, k, seed=seed, n_init=n_init)
-    clustered = clustering.kmeans_assign(points, model)
+    centres, _ = clustering.kmeans_fit(points, k, seed=seed, n_init=n_init)
+    clustered = clustering.kmeans_assign(points, centres)
     return segments.apply_segments(clustered, names)
 
 
@@ -81,19 +81,19 @@ def sweep(points: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10,
     """(k, inertia, silhouette) for each feasible k: there must be k distinct points.
 
     The silhouette is the mean over all customers, by squared Euclidean
-    distance, which takes time in proportion to the customers. The fits for
-    different k run at once from driver threads, each as ordinary Spark jobs.
+    distance, which takes time in proportion to the customers. The fits for all
+    k share their passes; the scores are worked out side by side from driver threads.
     """
     distinct = points.select(*Z_COLS).distinct().limit(max(ks)).count()
+    fits = clustering.kmeans_fits(points, [k for k in ks if k <= distinct], seed=seed, n_init=n_init)
     vectors = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(points)
 
-    def fit(k):
-        model, cost = clustering.kmeans_fit(points, k, seed=seed, n_init=n_init)
-        score = ClusteringEvaluator(predictionCol="cluster").evaluate(model.transform(vectors))
-        return k, float(cost), float(score)
+    def scored(k):
+        centres, cost = fits[k]
+        return k, cost, float(ClusteringEvaluator(predictionCol="cluster").evaluate(clustering.kmeans_assign(vectors, centres)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_k)) as pool:
-        return sorted(pool.map(fit, [k for k in ks if k <= distinct]))
+        return sorted(pool.map(scored, fits))
 
 
 def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:

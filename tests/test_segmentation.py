@@ -3,7 +3,7 @@ import glob
 import numpy as np
 import pytest
 
-from comptoir.operators import stats
+from comptoir.operators import clustering, stats
 from comptoir.operators.clustering import Z_COLS, TooFewPointsError
 from comptoir.operators.segments import SEGMENT_NAMES
 from comptoir.plans import segmentation
@@ -77,3 +77,16 @@ def test_sweep_matches_brute_force_on_separate_groups(spark):
         scores.append((b - a) / max(a, b))
     inertia = sum(((pts[group == g] - pts[group == g].mean(axis=0)) ** 2).sum() for g in range(3))
     assert found[3] == (pytest.approx(inertia), pytest.approx(np.mean(scores), abs=1e-6))
+
+
+def test_fits_of_all_k_share_their_passes(spark, monkeypatch):
+    """Three groups of points: fewer passes over them than there are fits."""
+    rows = [(9.0 * g + 0.1 * i, float(g % 2), 0.01 * i * i) for g in range(3) for i in range(10)]
+    frame = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in Z_COLS))
+    passes, one_pass = [], clustering._lloyd_pass
+    monkeypatch.setattr(clustering, "_lloyd_pass", lambda *args: passes.append(1) or one_pass(*args))
+    fits = clustering.kmeans_fits(frame, range(2, 9), n_init=10)
+    assert len(passes) < 70
+    assert [len(centres) for centres, _ in fits.values()] == list(range(2, 9))
+    costs = [cost for _, cost in fits.values()]
+    assert costs == sorted(costs, reverse=True)
