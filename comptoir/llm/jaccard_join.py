@@ -77,21 +77,48 @@ def subset_keys(shingles: np.ndarray, similar: tuple[int, int]) -> np.ndarray:
     return np.concatenate(keys)
 
 
-#: Kinds of rows between the steps: a subset of a document, a finished link, a document, one without an id.
+#: Kinds of entries between the steps: a subset of a document, a finished link, a document, one without an id.
 _SUBSET, _LINK, _DOCUMENT, _NAMELESS = range(4)
-_ROW = "key long, kind int, doc_id long, other long"
-
-
-def _rows(key, kind: int, doc_id, other) -> pa.RecordBatch:
+#: Entries travel in packs: one row holds those of some documents whose keys begin with the same bits.
+_PACK = "bucket long, kind int, keys binary, docs binary, others binary"
+_BUCKET_SHIFT = np.uint64(52)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The bytes of 64-bit values, all lowest ones first: those of small numbers are mostly zeros and take little room."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: list[bytes]) -> np.ndarray:
+    together = np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1) for p in planes], axis=1)
+    return np.ascontiguousarray(together.T).view(np.uint64)[:, 0]
+
+
+def _packs(key, kind: int, doc_id, other=None) -> pa.RecordBatch:
+    key, doc_id = np.asarray(key, dtype=np.uint64), np.asarray(doc_id, dtype=np.int64)
+    bucket = key >> _BUCKET_SHIFT
+    order = np.lexsort((doc_id, bucket))
+    key, doc_id, bucket = key[order], doc_id[order], bucket[order]
+    if kind == _SUBSET:  # the bucket and 48 bits tell subsets apart well enough, as what they draw together is measured
+        key = key & np.uint64((1 << 48) - 1)
+    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[:len(bucket)])
+    step = np.diff(doc_id, prepend=0)
+    step[starts] = doc_id[starts]
+    cuts = list(zip(starts, np.append(starts[1:], len(bucket))))
+    others = [None] * len(cuts)
+    if other is not None:
+        other = np.asarray(other, dtype=np.int64)[order]
+        others = [_planes(other[i:j]) for i, j in cuts]
     return pa.RecordBatch.from_pydict({
-        "key": np.asarray(key, dtype=np.uint64).view(np.int64), "kind": np.full(len(doc_id), kind, dtype=np.int32),
-        "doc_id": np.asarray(doc_id, dtype=np.int64), "other": np.asarray(other, dtype=np.int64)})
+        "bucket": bucket[starts].astype(np.int64), "kind": np.full(len(cuts), kind, dtype=np.int32),
+        "keys": pa.array([_planes(key[i:j]) for i, j in cuts], pa.binary()),
+        "docs": pa.array([_planes(step[i:j]) for i, j in cuts], pa.binary()), "others": pa.array(others, pa.binary())})
 
 
 def _describe(width: int, similar: tuple[int, int]):
-    """For each document a row keyed by its whole set, with the set's size, and a row for each subset.
+    """Packs with an entry for each document, keyed by its whole set, with the set's size, and one for each subset.
 
-    A subset seen before in the same batch becomes a finished link at once.
+    A subset seen before among the same documents becomes a finished link at once.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +128,7 @@ def _describe(width: int, similar: tuple[int, int]):
                 for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
                     shingles = shingle_set(text, width)
                     if doc_id is None:
-                        nameless.append((len(nameless), len(shingles)))
+                        nameless.append(len(shingles))
                         continue
                     whole = int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True))[0]) if len(shingles) else \
                         int(mix(np.array([doc_id]).astype(np.uint64))[0])  # empty texts are like no other
@@ -111,40 +138,62 @@ def _describe(width: int, similar: tuple[int, int]):
                         keys.append(subset_keys(shingles, similar))
                         owners.append(np.full(len(keys[-1]), doc_id))
                 if nameless:
-                    yield _rows([k for k, _ in nameless], _NAMELESS, [0] * len(nameless), [n for _, n in nameless])
+                    yield _packs(mix(np.arange(len(nameless), dtype=np.uint64)), _NAMELESS, [0] * len(nameless), nameless)
                 if named:
-                    yield _rows(*([x[0] for x in named], _DOCUMENT), *zip(*[x[1:] for x in named]))
+                    whole, ids, sizes = zip(*named)
+                    yield _packs(whole, _DOCUMENT, ids, sizes)
                 owner = np.concatenate(owners)
                 key, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-                in_turn = np.argsort(first)  # rows of one document in a row take less room in the shuffle
-                yield _rows(key[in_turn], _SUBSET, owner[first[in_turn]], np.zeros(len(key)))
+                yield _packs(key, _SUBSET, owner[first])
                 links = np.column_stack([owner, owner[first][which]])
                 links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
-                yield _rows(mix(links[:, 0].astype(np.uint64)), _LINK, links[:, 0], links[:, 1])
+                yield _packs(mix(links[:, 0].astype(np.uint64)), _LINK, links[:, 0], links[:, 1])
     return describe
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by kind and key: link each document to the first one with the same key.
+def _meet_packs(packs: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Links each document in the packs of whole buckets to the smallest one with the same key."""
+    kinds = packs["kind"].to_numpy()
+    for kind in np.unique(kinds):
+        some = packs.filter(pa.array(kinds == kind))
+        keys = some["keys"].to_pylist()
+        counts = np.array([len(k) // 8 for k in keys])
+        key = _values(keys) | np.repeat(some["bucket"].to_numpy().astype(np.uint64) << _BUCKET_SHIFT, counts)
+        steps = np.cumsum(_values(some["docs"].to_pylist()).view(np.int64))
+        doc_id = steps - np.repeat(np.concatenate([[0], steps[np.cumsum(counts)[:-1] - 1]]), counts)  # each pack begins anew
+        size = np.zeros(len(key), dtype=np.int64)
+        if kind == _LINK:
+            first = _values(some["others"].to_pylist()).view(np.int64)
+        else:
+            order = np.lexsort((doc_id, key))
+            key, doc_id = key[order], doc_id[order]
+            starts = np.concatenate([[True], key[1:] != key[:-1]])
+            first = doc_id[starts][np.cumsum(starts) - 1]
+            if kind != _SUBSET:
+                size = _values(some["others"].to_pylist()).view(np.int64)[order]
+        out = pd.DataFrame({"kind": np.int32(max(kind, _LINK)), "doc_id": doc_id, "first_id": first, "size": size})
+        if kind <= _LINK:
+            out = out[first != doc_id].drop_duplicates()
+        yield pa.RecordBatch.from_pandas(out.astype({"kind": "int32"}), preserve_index=False)
 
-    Yields (kind, doc_id, first_id, size); subsets that are nobody else's are left out.
-    """
-    last = (None, None, 0)
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(kind, doc_id, first_id, size) from packs sorted by bucket; subsets that are nobody else's are left out."""
+    held, last = [], None  # the packs of the last bucket so far
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, kind, doc_id, other = (batch[k].to_numpy() for k in ("key", "kind", "doc_id", "other"))
-        starts = np.concatenate([[last[:2] != (kind[0], key[0])], (key[1:] != key[:-1]) | (kind[1:] != kind[:-1])])
-        leaders = np.concatenate([[last[2]], doc_id])
-        first = leaders[np.maximum.accumulate(np.where(starts, np.arange(1, len(key) + 1), 0))]
-        last = (kind[-1], key[-1], first[-1])
-        first = np.where(kind == _LINK, other, first)
-        size = np.where(kind >= _DOCUMENT, other, 0)
-        keep = (kind >= _DOCUMENT) | (first != doc_id)
-        out = pd.DataFrame({"kind": np.where(kind == _SUBSET, _LINK, kind), "doc_id": doc_id, "first_id": first, "size": size})[keep]
-        links = out["kind"] == _LINK
-        out = pd.concat([out[~links], out[links].drop_duplicates()]).astype({"kind": "int32"})
-        yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+        bucket = batch["bucket"].to_numpy()
+        whole = int(np.searchsorted(bucket, bucket[-1]))
+        if held and (whole or bucket[0] != last):
+            yield from _meet_packs(pa.Table.from_batches([*held, batch.slice(0, whole)]))
+            held = []
+        elif whole:
+            yield from _meet_packs(pa.Table.from_batches([batch.slice(0, whole)]))
+        held.append(batch.slice(whole))
+        last = bucket[-1]
+    if held:
+        yield from _meet_packs(pa.Table.from_batches(held))
 
 
 def _gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -179,12 +228,12 @@ def similar_pairs(sets: list[np.ndarray], similar: tuple[int, int]) -> Iterator[
             yield i, np.flatnonzero(q * both >= p * (sizes[i] + sizes[:i] - both))
 
 
-def _link_blocks(similar: tuple[int, int]):
+def _link_blocks(width: int, similar: tuple[int, int]):
     """Measures the sets of one block, or of two, and links each to the smallest id that it is joined with."""
     def link(block: pa.Table) -> pa.Table:
         ids = block["doc_id"].to_numpy()
         group = np.arange(len(ids))
-        sets = [np.array(s, dtype=np.int64).view(np.uint64) for s in block["shingles"].to_pylist()]
+        sets = [shingle_set(restored(text.as_py()), width) for text in block["text"]]
         for i, others in similar_pairs(sets, similar):
             if len(others):
                 group[np.isin(group, np.unique(group[others]))] = i
@@ -203,8 +252,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int
     Rows that repeat an id share its component; a row without an id has none.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    met = materialize(texts.mapInArrow(_describe(width, similar), _ROW)
-                      .repartition("key").sortWithinPartitions("kind", "key", "doc_id")
+    met = materialize(texts.mapInArrow(_describe(width, similar), _PACK)
+                      .repartition("bucket").sortWithinPartitions("bucket")
                       .mapInArrow(_meet, "kind int, doc_id long, first_id long, size long"), "shingle-subsets")
     described = met.where(F.col("kind") >= _DOCUMENT)
     drawn = met.where((F.col("kind") == _LINK) | (F.col("doc_id") != F.col("first_id")))
@@ -217,21 +266,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int
               .where("sets > 1"))
     members = members.join(blocks, "component").select("node", "component", "blocks")
 
-    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(restored(text), width).view(np.int64) for text in batch.pop("text")]
-            yield batch.assign(shingles=sets)
-
     # Most documents are like no other; their texts needn't be shuffled for the join.
     clustered = docs.sparkSession.sparkContext.broadcast(bitmap(members.select(F.pmod("node", F.lit(BITS)).alias("bit"))))
     some = compressed(texts.where("doc_id is not null"), lambda ids: is_set(clustered.value, np.mod(ids, BITS)))
     sets = (some.join(members, F.col("doc_id") == F.col("node"))
-            .select("doc_id", "component", "blocks", "text")
-            .mapInPandas(shingled, "doc_id long, component long, blocks long, shingles array<long>"))
+            .select("doc_id", "component", "blocks", "text"))  # a compressed text is smaller than its set
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     pairs = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    links = materialize(pairs.applyInArrow(_link_blocks(similar), "a long, b long"), "similar")
+    links = materialize(pairs.applyInArrow(_link_blocks(width, similar), "a long, b long"), "similar")
     found = components(links).withColumnRenamed("node", "found_id")
     nameless = F.col("kind") == _NAMELESS
     return (described.join(found, F.col("first_id") == F.col("found_id"), "left")

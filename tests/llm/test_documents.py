@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from comptoir.llm import (boosted_trees, decontamination, jaccard_join, licenses, mixing, quality, repeated_passages,
                           token_files)
 from comptoir.llm.components import components
+from comptoir.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, start string, component string, plan string, copies string"
 
@@ -76,6 +78,15 @@ def test_near_duplicates_of_many_copies_in_blocks(spark, monkeypatch):
     assert jaccard_join.keep_first(docs, 1, (90, 100)).count() == 3
 
 
+def test_subsets_of_documents_travel_in_packs():
+    """Their shuffle takes far fewer rows than there are subsets."""
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=300)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": texts})
+    subsets = sum(len(jaccard_join.subset_keys(shingle_set(text, 5), (80, 100))) for text in texts)
+    assert sum(rows.num_rows for rows in jaccard_join._describe(5, (80, 100))([batch])) < subsets / 10
+
+
 @pytest.mark.parametrize("meeting", [repeated_passages.MEETING, 8, 1])
 def test_repeated_bytes_match_a_scan(corpus, meeting):
     found = rows_by_id(repeated_passages.remove_repeats(corpus, meeting=meeting))
