@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,17 +117,20 @@ def _packs(key, kind: int, doc_id, other=None) -> pa.RecordBatch:
         "docs": pa.array([_planes(step[i:j]) for i, j in cuts], pa.binary()), "others": pa.array(others, pa.binary())})
 
 
-def _describe(width: int, similar: tuple[int, int]):
+def _describe(width: int, similar: tuple[int, int], originals: Broadcast[np.ndarray] | None = None):
     """Packs with an entry for each document, keyed by its whole set, with the set's size, and one for each subset.
 
-    A subset seen before among the same documents becomes a finished link at once.
+    With a bitmap of ``originals``, only these send subsets: a copy meets its
+    original by the whole set. A subset seen before among the same documents
+    becomes a finished link at once.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
+                sends = is_set(originals.value, np.mod(some["doc_id"].fill_null(0).to_numpy(), BITS)) if originals else repeat(True)
                 named, nameless, seen, keys, owners = [], [], set(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
+                for doc_id, text, sent in zip(some["doc_id"].to_pylist(), some["text"].to_pylist(), sends):
                     shingles = shingle_set(text, width)
                     if doc_id is None:
                         nameless.append(len(shingles))
@@ -133,7 +138,7 @@ def _describe(width: int, similar: tuple[int, int]):
                     whole = int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True))[0]) if len(shingles) else \
                         int(mix(np.array([doc_id]).astype(np.uint64))[0])  # empty texts are like no other
                     named.append((whole, doc_id, len(shingles)))
-                    if len(shingles) and whole not in seen:
+                    if len(shingles) and sent and whole not in seen:
                         seen.add(whole)
                         keys.append(subset_keys(shingles, similar))
                         owners.append(np.full(len(keys[-1]), doc_id))
@@ -252,7 +257,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similar: tuple[int, int
     Rows that repeat an id share its component; a row without an id has none.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    met = materialize(texts.mapInArrow(_describe(width, similar), _PACK)
+    # Subsets of copies would all meet those of the original, so that a group of copies made rows with each of its subsets.
+    firsts = texts.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
+    originals = docs.sparkSession.sparkContext.broadcast(bitmap(firsts.select(F.pmod("doc_id", F.lit(BITS)).alias("bit"))))
+    met = materialize(texts.mapInArrow(_describe(width, similar, originals), _PACK)
                       .repartition("bucket").sortWithinPartitions("bucket")
                       .mapInArrow(_meet, "kind int, doc_id long, first_id long, size long"), "shingle-subsets")
     described = met.where(F.col("kind") >= _DOCUMENT)

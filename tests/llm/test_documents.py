@@ -14,6 +14,7 @@ from comptoir.llm import (boosted_trees, decontamination, jaccard_join, licenses
                           token_files)
 from comptoir.llm.components import components
 from comptoir.llm.shingles import shingle_set
+from comptoir.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, start string, component string, plan string, copies string"
 
@@ -87,6 +88,16 @@ def test_subsets_of_documents_travel_in_packs():
     assert sum(rows.num_rows for rows in jaccard_join._describe(5, (80, 100))([batch])) < subsets / 10
 
 
+def test_copies_make_no_rows_with_subsets(spark, monkeypatch):
+    """A copy is linked to its original once, not again for each of their subsets."""
+    met = []
+    monkeypatch.setattr(jaccard_join, "materialize", lambda rows, name: met.append(kept := materialize(rows, name)) or kept)
+    text = " ".join(f"w{k}" for k in range(300))
+    docs = spark.createDataFrame([(k, text) for k in range(8)], "doc_id long, text string").repartition(8, "doc_id")
+    assert {r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()} == {0}
+    assert met[0].count() == 8
+
+
 @pytest.mark.parametrize("meeting", [repeated_passages.MEETING, 8, 1])
 def test_repeated_bytes_match_a_scan(corpus, meeting):
     found = rows_by_id(repeated_passages.remove_repeats(corpus, meeting=meeting))
