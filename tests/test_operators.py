@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from comptoir.operators import clustering, constraints, quality, stats, versions
+from comptoir.operators import clustering, constraints, facts, quality, stats, versions
 from comptoir.operators.keys import assign_dense_keys, number_rows
 
 ORDER_SCHEMA = ("order_id long, customer_id long, product_id long, quantity int, order_date date, status string, "
@@ -283,3 +283,24 @@ def test_silhouette_sends_a_point_once_for_each_of_few_blocks():
     assert clustering.block_count(100) == 1
     assert clustering.block_count(1_500_000) == 24
     assert clustering.block_count(9_000_000) == 35
+
+
+def test_orders_are_not_sorted_to_join_large_lookups(spark, monkeypatch):
+    orders = spark.createDataFrame([(1, 7, 5, 2, dt.date(2025, 3, 1), "Confirmée", None), (2, None, 9, 1, None, None, None)],
+                                   "order_id long, customer_id long, product_id long, quantity int, order_date date, status string, "
+                                   "discount_pct decimal(5,2)")
+    customers = spark.createDataFrame([(7, 1)], "customer_id long, customer_key long")
+    products = spark.createDataFrame([(5, 3, Decimal("2.50"), Decimal("1.00"))],
+                                     "product_id long, product_key long, price decimal(10,2), unit_cost decimal(10,2)")
+
+    def joined():
+        keyed = facts.product_lookup(products.select("product_id", "product_key"), products)
+        return facts.order_facts_unkeyed(orders, customers, keyed)
+
+    small = joined().collect()
+    monkeypatch.setattr(facts, "SENT_ROWS", 0)
+    plan = joined()._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2
+    assert sorted(joined().collect()) == sorted(small)
+    assert [(r["order_id"], r["customer_key"], r["product_key"], r["status_key"], r["net_amount"]) for r in sorted(small)] == [
+        (1, 1, 3, 1, Decimal("5.00")), (2, None, None, None, Decimal("0.00"))]
