@@ -279,6 +279,22 @@ def test_rows_are_numbered_in_order_over_all_parts(spark, rows):
     assert sorted((r["id"], r["k"]) for r in got.collect()) == [(i * 7 - 900, 11 + i) for i in range(rows)]
 
 
+def test_a_large_log_is_dealt_to_more_tasks_and_numbered_in_order(spark, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 100)
+    # 3,000 orders in reverse, and one more that is delivered 1,500 times.
+    log = spark.range(4500).select(
+        F.greatest(F.lit(3001) - F.col("id"), F.lit(1)).alias("order_id"), F.lit(1).cast("long").alias("customer_id"),
+        F.lit(1).cast("long").alias("product_id"), F.col("id").cast("int").alias("quantity"), F.lit(dt.date(2024, 1, 1)).alias("order_date"),
+        F.lit("Confirmée").alias("status"), F.lit(0).cast("decimal(5,2)").alias("discount_pct"),
+        F.timestamp_seconds(F.lit(10_000) - F.col("id")).alias("ingested_at"))
+    expected = [(1, 4499)] + [(i, 3001 - i) for i in range(2, 3002)]
+    first = versions.first_versions(log)
+    assert first.rdd.getNumPartitions() == 45
+    assert sorted((r["order_id"], r["quantity"]) for r in first.collect()) == expected
+    numbered = number_rows(versions.first_versions(log, in_order=True), "order_id", "k", in_order=True)
+    assert sorted((r["k"], r["order_id"], r["quantity"]) for r in numbered.collect()) == [(i, i, q) for i, q in expected]
+
+
 def test_silhouette_sends_a_point_once_for_each_of_few_blocks():
     assert clustering.block_count(100) == 1
     assert clustering.block_count(1_500_000) == 24
