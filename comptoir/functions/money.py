dashboard_sales: mark each buyer once instead of repeating all buyers for every subtotal

Symptom: dashboard_sales spills while it counts buyers, and its last shuffle is larger than the order log.
Evidence: Each row per month, tier and customer was repeated for all eight subtotals, with its sums, to count distinct buyers. Over 24 million log rows (local[6], 3 GB heap) that stage spilled 1,743 of 2,444 MB, at 822 MB in one task.
Fix: One sort per customer marks the row in which a buyer is new to a month, a tier or the whole table. Buyers then add up like amounts, and only the sums per month, region and tier are repeated for the subtotals.
Effect: at 1 GB of input CPU 1459 -> 728 s, shuffle 7.83 -> 4.26 GB, spill 3.12 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 1309 -> 659 MB; at 6 GB of input CPU 8030 -> 3437 s, shuffle 45.75 -> 25.90 GB, spill 22.46 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 872 -> 525 MB; with hot keys, at 1 GB of input CPU 1209 -> 646 s, shuffle 6.76 -> 3.76 GB, spill 2.78 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 52 -> 10 s, peak JVM execution memory of a task 1409 -> 457 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from comptoir.sources.schemas import MONEY, PERCENT
 
 HIGH_TIER, MID_TIER, LOW_TIER = "haut de gamme", "milieu de gamme", "entrée de gamme"
+TIERS = (HIGH_TIER, MID_TIER, LOW_TIER)
 
 
 def one_percent() -> Column:

@@ -108,8 +108,10 @@ def dashboard(orders: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     A dimension that a row sums over is NULL and its flag (``all_months``,
     ``all_regions``, ``all_tiers``) true, so that totals differ from missing
-    values. Orders are first summed per month, tier and customer: only these
-    rows are repeated for the subtotals, where buyers are counted exactly.
+    values. Orders are first summed per month, tier and customer. A buyer is
+    then marked in one row of each group of every subtotal, so that buyers add
+    up like amounts, and only the sums per month, region and tier are repeated
+    for the subtotals.
     """
     catalogue = large_lookup(products.select("product_id", "price", "unit_cost", price_tier(F.col("price")).alias("price_tier")), products)
     net, margin = money.order_amounts(F.col("quantity"), F.col("price"), F.col("discount_pct"), F.col("unit_cost"))
@@ -118,12 +120,28 @@ def dashboard(orders: DataFrame, products: DataFrame, customers: DataFrame) -> D
                  .groupBy(month.alias("order_month"), "price_tier", "customer_id")
                  .agg(F.count(F.lit(1)).alias("orders"), _units().alias("units"),
                       F.sum(net).alias("net_amount"), F.sum(margin).alias("margin")))
-    regions = customers.select("customer_id", F.col("customer_id").alias("buyer"), sales_region(F.col("city")).alias("sales_region"))
+    # Both windows and the running counts per tier share one sort.
+    of_buyer = Window.partitionBy("customer_id").orderBy("order_month", "price_tier")
+    of_month = Window.partitionBy("customer_id", "order_month").orderBy("price_tier")
+    tier = F.col("price_tier")
+    seen = F.coalesce(*[F.when(tier == name, F.count_if(tier == name).over(of_buyer)) for name in money.TIERS],
+                      F.count_if(tier.isNull()).over(of_buyer))
+    marked = per_buyer.withColumns({"first_of_buyer": F.row_number().over(of_buyer) == 1, "first_of_tier": seen == 1,
+                                    "first_of_month": F.row_number().over(of_month) == 1})
+    # A customer listed several times is still one buyer, in each region and in all.
+    of_customer = Window.partitionBy("customer_id").orderBy("sales_region")
+    in_region = Window.partitionBy("customer_id", "sales_region").orderBy("sales_region")
+    regions = (customers.select("customer_id", sales_region(F.col("city")).alias("sales_region"))
+               .withColumns({"first_listed": F.row_number().over(of_customer) == 1, "first_in_region": F.row_number().over(in_region) == 1}))
+    # Numbered as grouping_id() numbers the subtotals: 4 for all months, 2 for all regions, 1 for all tiers.
+    marks = {0: F.lit(True), 1: F.col("first_of_month"), 4: F.col("first_of_tier"), 5: F.col("first_of_buyer")}
+    buyers = [F.count_if(marks[i & 5] & F.col("first_listed" if i & 2 else "first_in_region")).alias(f"buyers_{i}") for i in range(8)]
     flags = {"all_months": "order_month", "all_regions": "sales_region", "all_tiers": "price_tier"}
     orders_to_margin = _totals()
-    return (per_buyer.join(large_lookup(regions, customers), "customer_id", "left").cube(*flags.values())
-            .agg(*[(F.grouping(dimension) == 1).alias(flag) for flag, dimension in flags.items()],
-                 orders_to_margin[0], F.count_distinct("buyer").alias("buyers"), *orders_to_margin[1:]))
+    sums = marked.join(large_lookup(regions, customers), "customer_id", "left").groupBy(*flags.values()).agg(*orders_to_margin, *buyers)
+    return sums.cube(*flags.values()).agg(
+        *[(F.grouping(dimension) == 1).alias(flag) for flag, dimension in flags.items()], orders_to_margin[0],
+        F.coalesce(*[F.when(F.grouping_id() == i, F.sum(f"buyers_{i}")) for i in range(8)]).alias("buyers"), *orders_to_margin[1:])
 
 
 def category_pairs(orders: DataFrame, categories: DataFrame, customers: DataFrame) -> DataFrame:

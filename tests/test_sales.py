@@ -1,6 +1,15 @@
+import datetime as dt
+import itertools
+
 import pytest
+from pyspark.sql import functions as F
 
+from comptoir.functions.customers import sales_region
+from comptoir.functions.money import price_tier
+from comptoir.operators import sales as operators
 from comptoir.plans import sales, sales_sql
+from comptoir.sources import schemas
+from comptoir.sources.io import literal_table
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -44,3 +53,33 @@ def test_approx_buyers_within_two_percent(spark, sf01):
         g_orders, g_buyers = got[(y, m)]
         assert g_orders == orders
         assert abs(g_buyers - buyers) <= 0.02 * buyers
+
+
+def test_dashboard_counts_each_buyer_once_in_every_subtotal(spark):
+    day = dt.date
+    products = literal_table(spark, [(1, "a", None, 10, 5, True), (2, "b", None, 300, 100, True), (3, "c", None, None, None, True)],
+                             schemas.SOURCE_SCHEMAS["products"])
+    # Customer 8 is listed twice in one city and once in another.
+    cities = [(7, "Paris"), (8, "Paris"), (8, "Paris"), (8, "Lyon"), (9, None)]
+    customers = literal_table(spark, [(c, "x", None, city, None, None) for c, city in cities], schemas.SOURCE_SCHEMAS["customers"])
+    bought = [(c, p, d) for c in (7, 8, 9, 10, None) for p, d in [
+        (1, day(2024, 1, 5)), (1, day(2024, 1, 6)), (2, day(2024, 1, 7)), (2, day(2024, 2, 1)), (3, None), (4, day(2024, 2, 2)), (None, None)]]
+    orders = literal_table(spark, [(i, c, p, 1, d, "Confirmée", 0, None) for i, (c, p, d) in enumerate(bought)],
+                           schemas.SOURCE_SCHEMAS["order_lines"])
+    table = operators.dashboard(orders, products, customers)
+    assert "distinct" not in table._jdf.queryExecution().optimizedPlan().toString()  # no row for each buyer and subtotal
+    dimensions = ["order_month", "sales_region", "price_tier"]
+    regions = customers.select("customer_id", F.col("customer_id").alias("buyer"), sales_region(F.col("city")).alias("sales_region"))
+    tiers = products.select("product_id", price_tier(F.col("price")).alias("price_tier"))
+    facts = (orders.join(tiers, "product_id", "left").join(regions, "customer_id", "left")
+             .withColumn("order_month", F.year("order_date") * 100 + F.month("order_date")).collect())
+    want = {}
+    for fact in facts:
+        for size in range(4):
+            for group in itertools.combinations(dimensions, size):
+                key = tuple((name not in group, fact[name] if name in group else None) for name in dimensions)
+                want.setdefault(key, []).append(fact["buyer"])
+    got = {tuple((row[flag], row[name]) for flag, name in zip(["all_months", "all_regions", "all_tiers"], dimensions)):
+           (row["orders"], row["buyers"]) for row in table.collect()}
+    assert got == {key: (len(buyers), len({*buyers} - {None})) for key, buyers in want.items()}
+    assert operators.dashboard(orders.limit(0), products, customers).count() == 0
